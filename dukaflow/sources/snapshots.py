@@ -14,6 +14,7 @@ lost during the write does not recompute it from the source tables.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,10 +34,12 @@ class SnapshotSpec:
     name: str
     keys: tuple[str, ...]
     schema: str
+    partition: str | None = PARTITION
 
     @property
     def columns(self) -> list[str]:
-        return [part.strip().split(" ", 1)[0] for part in self.schema.split(",")]
+        fields = re.split(r",\s*(?=[A-Za-z_][A-Za-z0-9_]*\s)", self.schema)
+        return [f.strip().split(" ", 1)[0] for f in fields]
 
 
 def table_path(root: str, spec: SnapshotSpec) -> str:
@@ -48,8 +51,12 @@ def ensure_table(spark: SparkSession, path: str, spec: SnapshotSpec) -> None:
     try:
         spark.read.schema(spec.schema).parquet(path).limit(0).collect()
     except AnalysisException:
-        empty = spark.createDataFrame([], spec.schema)
-        empty.write.mode("append").partitionBy(PARTITION).parquet(path)
+        _writer(spark.createDataFrame([], spec.schema), spec).parquet(path)
+
+
+def _writer(df: DataFrame, spec: SnapshotSpec):
+    writer = df.write.mode("append")
+    return writer.partitionBy(spec.partition) if spec.partition else writer
 
 
 def read_table(spark: SparkSession, path: str, spec: SnapshotSpec) -> DataFrame:
@@ -61,7 +68,8 @@ def first_per_snapshot_key(batch: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """One row per key: the first by ``date_report`` and then the other columns."""
     keys = list(spec.keys)
     rest = [c for c in spec.columns if c not in keys]
-    order = ([PARTITION] if PARTITION in rest else []) + [c for c in rest if c != PARTITION]
+    first = [spec.partition] if spec.partition in rest else []
+    order = first + [c for c in rest if c not in first]
     best = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])).alias("_best")
     picked = batch.groupBy(*keys).agg(best)
     return picked.select(*keys, *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(order)]).select(
@@ -107,12 +115,23 @@ class LoadResult:
         )
 
 
-def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, spec: SnapshotSpec) -> LoadResult:
-    """Append the rows of ``batch`` whose key is not stored at ``path`` yet."""
-    shared_dir(spark)
+def insert_if_absent(
+    spark: SparkSession, batch: DataFrame, path: str, spec: SnapshotSpec, checkpoint: bool = True
+) -> LoadResult | None:
+    """Append the rows of ``batch`` whose key is not stored at ``path`` yet.
+
+    With ``checkpoint`` (the default) the offered and the stored rows are
+    checkpointed and a :class:`LoadResult` with their counts is returned. A
+    streaming micro-batch, which Spark already replays from its own progress
+    log, passes ``checkpoint=False`` and gets no counts.
+    """
     ensure_table(spark, path, spec)
-    offered = batch.select(*spec.columns).checkpoint(eager=True)
+    offered = batch.select(*spec.columns)
+    if checkpoint:
+        shared_dir(spark)
+        offered = offered.checkpoint(eager=True)
     fresh = not_stored(first_per_snapshot_key(offered, spec), read_table(spark, path, spec), spec.keys)
-    fresh = fresh.checkpoint(eager=True)
-    fresh.write.mode("append").partitionBy(PARTITION).parquet(path)
-    return LoadResult(spec.name, offered, fresh)
+    if checkpoint:
+        fresh = fresh.checkpoint(eager=True)
+    _writer(fresh, spec).parquet(path)
+    return LoadResult(spec.name, offered, fresh) if checkpoint else None
