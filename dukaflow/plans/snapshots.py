@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukaflow.functions.calendar import check_range
+from dukaflow.functions.calendar import check_range, in_days
 from dukaflow.plans import inventory, logistics, purchasing, sales
 from dukaflow.plans.purchasing import DEFAULT_DAY, _one_day
 from dukaflow.session import new_run_dir
@@ -90,7 +90,10 @@ def load_snapshot(spark: SparkSession, source, root: str, table: str, start, end
     start, end = check_range(start, end)
     t = as_tables(spark, source)
     spec, report = next((s, r) for s, r in LOADS if s.name == table)
-    return insert_if_absent(spark, report(t, start, end), table_path(root, spec), spec)
+    same_days = None
+    if spec.partition in spec.keys:
+        same_days = in_days(F.col(spec.partition), start, end)
+    return insert_if_absent(spark, report(t, start, end), table_path(root, spec), spec, stored_filter=same_days)
 
 
 def load_all(spark: SparkSession, source, root: str, start, end) -> list[LoadResult]:

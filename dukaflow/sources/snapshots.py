@@ -7,9 +7,10 @@ then by the remaining columns, so the choice is deterministic). Keys compare
 null-safe, as in a GROUP BY. Because stored keys are skipped, re-running a
 load, or restarting it after a stop, stores nothing twice.
 
-The batch is checkpointed into the cluster's ``spark.checkpoint.dir`` before
-it is compared and written, so the report is computed once and an executor
-lost during the write does not recompute it from the source tables.
+The batch is staged as Parquet in the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``) before it is compared and written: the report is
+computed once, the lineage is cut, and an executor lost during the write
+does not send the job back to the source tables.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukaflow.session import shared_dir
+from dukaflow.session import new_run_dir
 
 PARTITION = "date_report"
 
@@ -115,23 +116,47 @@ class LoadResult:
         )
 
 
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared checkpoint folder and read it back.
+
+    Unlike ``DataFrame.checkpoint``, which computes its input a second time
+    to save it, this computes it once; the result no longer depends on the
+    plan that made it.
+    """
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def insert_if_absent(
-    spark: SparkSession, batch: DataFrame, path: str, spec: SnapshotSpec, checkpoint: bool = True
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    spec: SnapshotSpec,
+    checkpoint: bool = True,
+    stored_filter: Column | None = None,
 ) -> LoadResult | None:
     """Append the rows of ``batch`` whose key is not stored at ``path`` yet.
 
     With ``checkpoint`` (the default) the offered and the stored rows are
-    checkpointed and a :class:`LoadResult` with their counts is returned. A
+    staged as Parquet in the shared folder and a :class:`LoadResult` with
+    their counts is returned. A
     streaming micro-batch, which Spark already replays from its own progress
     log, passes ``checkpoint=False`` and gets no counts.
+
+    ``stored_filter`` limits the stored rows compared against, e.g. to the
+    ``date_report`` partitions of the batch when the key holds the date, so a
+    daily load reads one partition of the history instead of all of it.
     """
     ensure_table(spark, path, spec)
     offered = batch.select(*spec.columns)
     if checkpoint:
-        shared_dir(spark)
-        offered = offered.checkpoint(eager=True)
-    fresh = not_stored(first_per_snapshot_key(offered, spec), read_table(spark, path, spec), spec.keys)
+        offered = stage(spark, offered, f"{spec.name}-offered")
+    stored = read_table(spark, path, spec)
+    if stored_filter is not None:
+        stored = stored.filter(stored_filter)
+    fresh = not_stored(first_per_snapshot_key(offered, spec), stored, spec.keys)
     if checkpoint:
-        fresh = fresh.checkpoint(eager=True)
+        fresh = stage(spark, fresh, f"{spec.name}-stored")
     _writer(fresh, spec).parquet(path)
     return LoadResult(spec.name, offered, fresh) if checkpoint else None
