@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,11 +97,20 @@ def load_snapshot(spark: SparkSession, source, root: str, table: str, start, end
     return insert_if_absent(spark, report(t, start, end), table_path(root, spec), spec, stored_filter=same_days)
 
 
-def load_all(spark: SparkSession, source, root: str, start, end) -> list[LoadResult]:
-    """All seven loads over ``[start, end)``; one plan per table."""
+def load_all(spark: SparkSession, source, root: str, start, end, parallel: int = len(LOADS)) -> list[LoadResult]:
+    """All seven loads over ``[start, end)``; one plan per table.
+
+    The tables are independent, so up to ``parallel`` loads are submitted
+    at once from separate threads and share the cluster; each load's own
+    steps stay in order.
+    """
     start, end = check_range(start, end)
     t = as_tables(spark, source)
-    return [load_snapshot(spark, t, root, spec.name, start, end) for spec, _ in LOADS]
+    names = [spec.name for spec, _ in LOADS]
+    if parallel <= 1:
+        return [load_snapshot(spark, t, root, name, start, end) for name in names]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(lambda name: load_snapshot(spark, t, root, name, start, end), names))
 
 
 def _one_table_loader(table: str):
