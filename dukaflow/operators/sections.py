@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 def stacked_sections(sections: list[tuple[str, DataFrame]], title_col: str = "section") -> DataFrame:
     """Union the frames with a title column; rows come out section by section.
 
-    Within a section the frame's own order is not kept; ties are ordered by
-    the remaining columns' natural order only if the caller sorts them.
+    Within a section rows are ordered by all their columns, which also gives
+    the range partitioner of the sort many distinct keys to split on, so a
+    large section is sorted by many tasks rather than one.
     """
     if not sections:
         raise ValueError("no sections")
@@ -21,4 +22,5 @@ def stacked_sections(sections: list[tuple[str, DataFrame]], title_col: str = "se
         for i, (title, df) in enumerate(sections)
     ]
     stacked = reduce(lambda a, b: a.unionByName(b), parts)
-    return stacked.orderBy("_section_no").drop("_section_no")
+    order = ["_section_no"] + [F.asc_nulls_last(c) for c in sections[0][1].columns]
+    return stacked.orderBy(*order).drop("_section_no")
