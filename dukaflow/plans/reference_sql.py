@@ -1,6 +1,6 @@
 """Reference SQL kept beside the reports as an independent statement of their results.
 
-Each ``<name>.sql`` file in this folder computes what report ``name`` returns
+Each ``<name>.sql`` file in this folder (and its sub-folders) computes what report ``name`` returns
 for its default parameters, in plain SQL over views named after the source
 tables. Tests run it with DuckDB and compare the rows with the Spark plan.
 """
@@ -12,11 +12,15 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def _files() -> dict[str, Path]:
+    return {p.stem: p for p in _HERE.rglob("*.sql")}
+
+
 def names() -> list[str]:
-    """Reports that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    """Queries that have reference SQL."""
+    return sorted(_files())
 
 
 def text(name: str) -> str:
-    """The reference SQL of one report."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The reference SQL of one query."""
+    return _files()[name].read_text()
