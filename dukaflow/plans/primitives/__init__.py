@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dukaflow.functions.calendar import day_name
 from dukaflow.functions.measures import base_qty, dbl, ref_record_id, rounded
 from dukaflow.operators.latest import first_per_key, latest_per_key
+from dukaflow.sources.sql import run_sql
 from dukaflow.sources.tables import as_tables
 
 DAY = dt.date(2018, 3, 16)
@@ -393,3 +394,24 @@ def fn_run_date(spark: SparkSession, source, d=DAY) -> DataFrame:
     """The run date as a literal column: reports take it as a parameter, never from the clock."""
     o = as_tables(spark, source)["sale_order"]
     return o.select(F.col("id").alias("order_id"), F.lit(d).alias("date_report"))
+
+
+# ---------------------------------------------------------------- SQL with bound values
+
+CONFIRMED_LINES_OF_DAY = """
+SELECT o.id AS order_id, o.name AS order_number, l.id AS line_id,
+       CAST(l.product_uom_qty * l.price_unit AS DOUBLE) AS line_value
+FROM sale_order o JOIN sale_order_line l ON l.order_id = o.id
+WHERE o.date_order = :d AND o.state IN (:state_a, :state_b)
+"""
+
+
+def parameterised_query(spark: SparkSession, source, d=DAY) -> DataFrame:
+    """SQL text over the source tables with the run day and states bound as parameters."""
+    return run_sql(
+        spark,
+        source,
+        CONFIRMED_LINES_OF_DAY,
+        {"d": d, "state_a": "sale", "state_b": "done"},
+        names=["sale_order", "sale_order_line"],
+    )
