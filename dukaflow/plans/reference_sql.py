@@ -1,6 +1,7 @@
 """Reference SQL kept beside the reports as an independent statement of their results.
 
-Each ``<name>.sql`` file in this folder (and its sub-folders) computes what report ``name`` returns
+Each ``<name>.sql`` file in this folder (and its sub-folders, and beside the
+streaming feeds) computes what report ``name`` returns
 for its default parameters, in plain SQL over views named after the source
 tables. Tests run it with DuckDB and compare the rows with the Spark plan.
 """
@@ -10,10 +11,13 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_STREAMING = _HERE.parent / "streaming"
 
 
 def _files() -> dict[str, Path]:
-    return {p.stem: p for p in _HERE.rglob("*.sql")}
+    found = {p.stem: p for p in _HERE.rglob("*.sql")}
+    found.update({p.stem: p for p in _STREAMING.glob("*.sql")})
+    return found
 
 
 def names() -> list[str]:
