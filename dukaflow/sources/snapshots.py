@@ -108,12 +108,11 @@ class LoadResult:
         )
 
     def totals(self) -> DataFrame:
-        """``table_name, inserted, duplicates`` over the whole load."""
-        return (
-            self.per_day()
-            .groupBy("table_name")
-            .agg(F.sum("inserted").alias("inserted"), F.sum("duplicates").alias("duplicates"))
-        )
+        """``table_name, inserted, duplicates`` over the whole load; one row even when nothing was offered."""
+        return self.per_day().agg(
+            F.coalesce(F.sum("inserted"), F.lit(0)).alias("inserted"),
+            F.coalesce(F.sum("duplicates"), F.lit(0)).alias("duplicates"),
+        ).select(F.lit(self.table_name).alias("table_name"), "inserted", "duplicates")
 
 
 def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
