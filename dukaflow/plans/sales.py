@@ -152,13 +152,14 @@ def pending_orders(spark: SparkSession, source, cutoff=DEFAULT_DAY) -> DataFrame
     """Open demand per product from orders in progress due strictly after ``cutoff``."""
     t = as_tables(spark, source)
     orders = orders_of(t, (F.col("state") == "progress") & (F.col("date_delivery") > F.lit(to_day(cutoff))))
-    rows = with_product(order_lines(orders, t), t, categories=True)
+    per_product = order_lines(orders, t).groupBy("product_id").agg(F.sum("product_uom_qty").alias("qty"))
+    rows = with_product(per_product, t, categories=True)
     return rows.groupBy(
         F.col("product_code").alias("code"),
         "product_name",
         F.col("parent_category").alias("category"),
         F.col("category").alias("sub_category"),
-    ).agg(dbl(F.sum("product_uom_qty")).alias("qty_pending"))
+    ).agg(dbl(F.sum("qty")).alias("qty_pending"))
 
 
 # ---------------------------------------------------------------- previous day's orders
