@@ -78,16 +78,22 @@ def confirmed_order_lines_stream(
 
     Each arriving line is matched to its order, product, agent (with a route)
     and customer; ``date_report`` is the order's date. The snapshot is keyed
-    by line id alone.
+    by line id alone. Line ids already seen are dropped in the stream's state,
+    so a file landing twice adds nothing; a micro-batch replayed after a
+    failure is compared only with the stored partitions of its own days.
     """
     t = as_tables(spark, source)
     root, progress = _paths(spark, root, "confirmed-lines-stream")
     spec = snapshots.CONFIRMED_SALE_ORDER
     target = table_path(root, spec)
-    rows = sales.confirmed_order_lines_from(t["sale_order"], t, lines=table_stream(spark, t, "sale_order_line", feed))
+    lines = table_stream(spark, t, "sale_order_line", feed).dropDuplicates(["id"])
+    rows = sales.confirmed_order_lines_from(t["sale_order"], t, lines=lines)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        insert_if_absent(batch.sparkSession, batch, target, spec, checkpoint=False)
+        days = [r.date_report for r in batch.select("date_report").distinct().collect()]
+        if days:
+            same_days = F.col("date_report").isin(days)
+            insert_if_absent(batch.sparkSession, batch, target, spec, checkpoint=False, stored_filter=same_days)
 
     _run(rows.writeStream.foreachBatch(store), progress)
     return read_table(spark, target, spec)
@@ -123,7 +129,8 @@ def stock_on_hand_stream(
             F.col("outflow").cast("decimal(38,18)").alias("outflow"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        insert_if_absent(batch.sparkSession, tagged, target, STOCK_BALANCE, checkpoint=False)
+        this_batch = F.col("batch_id") == F.lit(batch_id)
+        insert_if_absent(batch.sparkSession, tagged, target, STOCK_BALANCE, checkpoint=False, stored_filter=this_batch)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(store), progress)
     return current_stock_balance(spark, target)
@@ -166,12 +173,14 @@ def delivery_backlog_stream(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        now = batch.select("backlog", F.lit(batch_id).cast("bigint").alias("batch_id")).checkpoint(eager=True)
-        insert_if_absent(session, now, counts, BACKLOG_COUNT, checkpoint=False)
+        now = batch.select("backlog", F.lit(batch_id).cast("bigint").alias("batch_id")).persist()
+        this_batch = F.col("batch_id") == F.lit(batch_id)
+        insert_if_absent(session, now, counts, BACKLOG_COUNT, checkpoint=False, stored_filter=this_batch)
         raised = now.filter(F.col("backlog") > F.lit(limit)).select(
             F.lit("backlog").alias("alert"), "backlog", F.lit(limit).cast("bigint").alias("threshold"), "batch_id"
         )
         insert_if_absent(session, raised, alerts, BACKLOG_ALERT, checkpoint=False)
+        now.unpersist()
 
     _run(running.writeStream.outputMode("complete").foreachBatch(store), progress)
     final = read_table(spark, counts, BACKLOG_COUNT).agg(F.max(F.struct("batch_id", "backlog")).alias("_last"))
@@ -193,8 +202,10 @@ def price_change_stream(spark: SparkSession, source, root: str | None = None, fe
     t = as_tables(spark, source)
     root, progress = _paths(spark, root, "price-change-stream")
     target = table_path(root, PRICE_CHANGE_FEED)
-    audit = table_stream(spark, t, "audit_line", feed).filter(
-        (F.col("model") == pricing.PRODUCT_TEMPLATE) & (F.col("field") == pricing.LIST_PRICE_FIELD)
+    audit = (
+        table_stream(spark, t, "audit_line", feed)
+        .filter((F.col("model") == pricing.PRODUCT_TEMPLATE) & (F.col("field") == pricing.LIST_PRICE_FIELD))
+        .dropDuplicates(["id"])
     )
     rows = audit.join(editors(t), "user_id", "left").select(
         F.col("id").alias("change_id"),
