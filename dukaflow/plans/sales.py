@@ -24,7 +24,7 @@ from dukaflow.functions.calendar import (
     ts_in_days,
 )
 from dukaflow.functions.measures import dbl
-from dukaflow.operators.enrich import line_value, order_lines, orders_of, with_partner, with_product
+from dukaflow.operators.enrich import enriched_lines, line_value, order_lines, orders_of, with_partner, with_product
 from dukaflow.operators.frequency import keys_by_frequency
 from dukaflow.operators.sections import stacked_sections
 from dukaflow.plans.purchasing import DEFAULT_DAY, _one_day
@@ -353,12 +353,7 @@ def enriched_order_lines(spark: SparkSession, source) -> DataFrame:
     lines = t["sale_order_line"].select(
         F.col("id").alias("line_id"), "order_id", "product_id", "product_uom_qty", "price_unit"
     )
-    rows = lines.join(orders, "order_id", "left")
-    rows = with_product(rows, t, "list_price", "weight", categories=True)
-    rows = with_partner(
-        rows, t, "partner_id", "agent",
-        ["name", "route_id", "route_name", "depot", "location_name", "latitude", "longitude"],
-    )
+    rows = enriched_lines(lines.join(orders, "order_id", "left"), t)
     return rows.select(
         "line_id",
         "order_id",
