@@ -12,9 +12,15 @@ from dukaflow.plans import snapshots
 from dukaflow.sources.export import display_label, timestamps_as_text, write_csv
 from dukaflow.sources.snapshots import SnapshotSpec, insert_if_absent, read_table
 
+# A made-up table of letters for the store's own tests.
 SPEC = SnapshotSpec("letters", ("k",), "k string, v bigint, date_report date")
 
 
+def test_spec_columns_keep_decimal_types_whole():
+    spec = SnapshotSpec("t", ("a",), "a bigint, b decimal(38,18), c array<string>, d date")
+    assert spec.columns == ["a", "b", "c", "d"]
+
+
 def _batch(spark, rows):
     return spark.createDataFrame(rows, SPEC.schema)
 
