@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dukaflow.functions.calendar import in_days, ts_in_days
+from dukaflow.functions.calendar import ts_in_days
 from dukaflow.functions.measures import base_qty
 
 LOCATION_STOCK = (12,)
@@ -94,9 +94,9 @@ def trailing_outflow(
     """Outflow per product over ``[x - days, x]`` for every run day ``x`` of ``[start, end)``.
 
     The ledger is first reduced to one row per product and day; each such row
-    is then repeated for the ``days + 1`` run days whose window holds it, which
-    turns the sliding window into an equi-join key ``date_report`` with a
-    fixed, small fan-out. Columns: ``product_id``, ``date_report``, ``outflow``.
+    is then repeated for the run days of the range whose window holds it (at
+    most ``days + 1``), which turns the sliding window into an equi-join key
+    ``date_report`` with a fixed, small fan-out. Columns: ``product_id``, ``date_report``, ``outflow``.
     """
     lo = start - dt.timedelta(days=days)
     in_window = moves.filter(ts_in_days(F.col("write_date"), lo, end))
@@ -107,11 +107,11 @@ def trailing_outflow(
         .groupBy("product_id", "day")
         .agg(F.sum("outflow").alias("outflow"))
     )
+    last = end - dt.timedelta(days=1)
+    first_run = F.greatest(F.col("day"), F.lit(start))
+    last_run = F.least(F.date_add(F.col("day"), days), F.lit(last))
     return (
-        daily.withColumn(
-            "date_report", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days)))
-        )
-        .filter(in_days(F.col("date_report"), start, end))
+        daily.withColumn("date_report", F.explode(F.sequence(first_run, last_run)))
         .groupBy("product_id", "date_report")
         .agg(F.sum("outflow").alias("outflow"))
     )
