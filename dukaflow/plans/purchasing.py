@@ -110,7 +110,8 @@ def purchase_vs_inbound_range(t: Tables, start, end, locations=LOCATION_STOCK) -
 
     Received is per product only: distinct ``done`` moves into ``locations`` on
     any purchase order planned for the day. The same total therefore repeats
-    on every order row of that product.
+    on every order row of that product. Moves are first narrowed to those of
+    the planned orders, so the de-duplicating shuffle carries only them.
     """
     start, end = check_range(start, end)
     lines = t["purchase_line"]
@@ -130,8 +131,9 @@ def purchase_vs_inbound_range(t: Tables, start, end, locations=LOCATION_STOCK) -
         .select(F.col("order_id").alias("purchase_order_id"), F.to_date("date_planned").alias("date_report"))
         .distinct()
     )
+    planned_moves = t["stock_move"].join(planned.select("purchase_order_id").distinct(), "purchase_order_id", "left_semi")
     receipts = (
-        counted_moves(t["stock_move"], locations, "purchase_order_id")
+        counted_moves(planned_moves, locations, "purchase_order_id")
         .filter(F.col("is_in"))
         .join(planned, "purchase_order_id", "inner")
         .groupBy("date_report", "product_id")
@@ -206,8 +208,9 @@ def received_purchase_orders(spark: SparkSession, source, d=DEFAULT_DAY) -> Data
     lines = _po_listing(t).filter(ts_in_days(F.col("date_order"), day, nxt))
     moves = (
         t["stock_move"]
-        .filter((F.col("state") == "done") & F.col("purchase_line_id").isNotNull())
+        .filter(F.col("state") == "done")
         .select(F.col("id").alias("move_id"), F.col("purchase_line_id").alias("id"), F.col("product_qty").alias("qty_received"))
+        .join(lines.select("id"), "id", "left_semi")
         .dropDuplicates(["move_id"])
     )
     rows = lines.join(moves, "id", "inner")
