@@ -90,6 +90,7 @@ def trailing_outflow(
     end: dt.date,
     locations: Iterable[int] = LOCATION_STOCK,
     days: int = 30,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Outflow per product over ``[x - days, x]`` for every run day ``x`` of ``[start, end)``.
 
@@ -100,6 +101,8 @@ def trailing_outflow(
     """
     lo = start - dt.timedelta(days=days)
     in_window = moves.filter(ts_in_days(F.col("write_date"), lo, end))
+    if products is not None:
+        in_window = in_window.join(products.select("product_id").distinct(), "product_id", "left_semi")
     daily = (
         counted_moves(in_window, locations, "write_date")
         .filter(F.col("is_out"))

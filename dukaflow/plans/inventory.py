@@ -41,7 +41,11 @@ def available_vs_outbound_range(
         .agg(F.avg("qty_available").alias("qoh_avg"))
         .withColumn("date_delivery", next_working_day(F.col("date_report")))
     )
-    moves = t["stock_move"].filter(ts_in_days(F.col("scheduled_date"), start, end))
+    moves = (
+        t["stock_move"]
+        .filter(ts_in_days(F.col("scheduled_date"), start, end))
+        .join(req.select("product_id").distinct(), "product_id", "left_semi")
+    )
     inbound = (
         stock.counted_moves(moves, locations, "scheduled_date")
         .filter(F.col("is_in"))
@@ -104,13 +108,15 @@ def historical_qoh_range(t: Tables, start, end, locations=LOCATION_STOCK) -> Dat
     with no outflow in that window are dropped.
     """
     start, end = check_range(start, end)
-    outflow = stock.trailing_outflow(t["stock_move"], start, end, locations, SALES_WINDOW_DAYS)
     lines = (
         t["requisition_line"]
         .filter(ts_in_days(F.col("requisition_date"), start, end))
         .withColumn("date_report", F.to_date("requisition_date"))
         .join(lookups.products(t), "product_id", "inner")
     )
+    outflow = stock.trailing_outflow(
+        t["stock_move"], start, end, locations, SALES_WINDOW_DAYS, products=lines.select("product_id")
+    )
     rows = lines.join(outflow, ["product_id", "date_report"], "inner")
     return rows.select(
         "product_id",
