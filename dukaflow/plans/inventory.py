@@ -185,7 +185,8 @@ def replenishment(spark: SparkSession, source, d=DEFAULT_DAY, locations=LOCATION
         lookups.products_with_category(t, "reorder_min", "reorder_max", "reorder_active", "can_stock")
         .filter(F.col("reorder_active").eqNullSafe(True) & F.col("can_stock").eqNullSafe(True))
     )
-    soh = stock.stock_on_hand(t["stock_move"], locations)
+    ruled_moves = t["stock_move"].join(rules.select("product_id").distinct(), "product_id", "left_semi")
+    soh = stock.stock_on_hand(ruled_moves, locations)
     sales = (
         t["invoice_line"]
         .filter(
