@@ -281,6 +281,13 @@ def high_value_report(spark: SparkSession, source, d=DEFAULT_DAY, state: str = "
     )
 
 
+def high_value_workbooks(
+    spark: SparkSession, source, d=DEFAULT_DAY, states=("draft", "sale")
+) -> dict[str, DataFrame]:
+    """The high-value workbook for each state the job runs for: draft, then confirmed orders."""
+    return {state: high_value_report(spark, source, d, state) for state in states}
+
+
 # ---------------------------------------------------------------- repeat and new buyers
 
 

@@ -317,3 +317,16 @@ def test_unprocessed_deliveries_need_processed_false(spark):
          {"id": 5, "order_id": 99, "name": "e", "product_uom_qty": 1, "price_unit": 1, "delivery_sync": sync(False)}],
     )
     assert [r.line_id for r in logistics.unprocessed_deliveries(spark, t).collect()] == [1]
+
+
+def test_high_value_workbooks_one_per_state(spark):
+    t = _orders_world(
+        spark,
+        [{"id": 1, "name": "SO1", "state": "draft", "amount_total": 20000},
+         {"id": 2, "name": "SO2", "state": "sale", "amount_total": 30000}],
+        [{"id": 1, "order_id": 1, "product_id": 7, "name": "l", "product_uom_qty": 1, "price_unit": 1},
+         {"id": 2, "order_id": 2, "product_id": 7, "name": "l", "product_uom_qty": 1, "price_unit": 1}],
+    )
+    books = sales.high_value_workbooks(spark, t, D)
+    assert {state: [r.order_number for r in df.collect()] for state, df in books.items()} == {
+        "draft": ["SO1"], "sale": ["SO2"]}
