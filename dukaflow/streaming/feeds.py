@@ -30,8 +30,8 @@ PRICE_CHANGE_FEED = SnapshotSpec(
     "price_change_feed",
     ("change_id",),
     "change_id bigint, date_changed timestamp_ntz, product_name string, old_price string, "
-    "new_price string, changed_by string",
-    partition=None,
+    "new_price string, changed_by string, day date",
+    partition="day",
 )
 STOCK_BALANCE = SnapshotSpec(
     "stock_balance",
@@ -198,7 +198,11 @@ def backlog_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_change_stream(spark: SparkSession, source, root: str | None = None, feed: str | None = None) -> DataFrame:
-    """Feed of list-price changes from the audit stream, one row per audit row id."""
+    """Feed of list-price changes from the audit stream, one row per audit row id.
+
+    The feed table is partitioned by the day of the change; a replayed
+    micro-batch is compared only with the days it holds.
+    """
     t = as_tables(spark, source)
     root, progress = _paths(spark, root, "price-change-stream")
     target = table_path(root, PRICE_CHANGE_FEED)
@@ -217,7 +221,11 @@ def price_change_stream(spark: SparkSession, source, root: str | None = None, fe
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        insert_if_absent(batch.sparkSession, batch, target, PRICE_CHANGE_FEED, checkpoint=False)
+        dated = batch.withColumn("day", F.to_date("date_changed"))
+        days = [r.day for r in dated.select("day").distinct().collect()]
+        if days:
+            same_days = F.col("day").isin(days)
+            insert_if_absent(batch.sparkSession, dated, target, PRICE_CHANGE_FEED, checkpoint=False, stored_filter=same_days)
 
     _run(rows.writeStream.foreachBatch(store), progress)
-    return read_table(spark, target, PRICE_CHANGE_FEED)
+    return read_table(spark, target, PRICE_CHANGE_FEED).drop("day")
