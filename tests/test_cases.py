@@ -176,7 +176,7 @@ def test_purchase_vs_inbound_repeats_the_product_receipt(spark):
         ("PO100", 10.0, 20.0, "more received"), ("PO101", 10.0, 20.0, "more received")]
 
 
-def _orders_world(spark, orders, lines, products=None, partners=None):
+def _orders_world(spark, orders, lines, products=None, partners=None, **extra):
     products = products or [{"id": 7, "default_code": "P7", "name": "Seven", "list_price": 5,
                              "weight": 4, "uom_name": "Unit(s)", "create_date": "2018-01-01 00:00:00", "categ_id": 1}]
     partners = partners or [{"id": 3, "name": "Agent", "route_id": 1, "route_name": "R1", "create_date": "2018-01-01 00:00:00"},
@@ -189,6 +189,7 @@ def _orders_world(spark, orders, lines, products=None, partners=None):
         product=products,
         product_category=[{"id": 1, "name": "Leaf", "parent_id": 2}, {"id": 2, "name": "Top"}],
         res_partner=partners,
+        **extra,
     )
 
 
@@ -330,3 +331,90 @@ def test_high_value_workbooks_one_per_state(spark):
     books = sales.high_value_workbooks(spark, t, D)
     assert {state: [r.order_number for r in df.collect()] for state, df in books.items()} == {
         "draft": ["SO1"], "sale": ["SO2"]}
+
+
+def test_manifest_keeps_a_line_billed_twice(spark):
+    orders = [{"id": 1, "name": "SO1", "state": "done", "confirmation_date": "2018-03-16 08:00:00",
+               "date_delivery": "2018-03-17"}]
+    lines = [{"id": 10, "order_id": 1, "product_id": 7, "name": "l", "product_uom_qty": 2, "price_unit": 1},
+             {"id": 11, "order_id": 1, "product_id": 7, "name": "l", "product_uom_qty": 2, "price_unit": 1}]
+    invoices = [{"id": i, "invoice_id": i, "number": f"SAJ/{i}", "type": "out_invoice", "state": "open",
+                 "date_invoice": "2018-03-16", "product_id": 7, "uom_name": "u", "uom_factor": 1,
+                 "quantity": 2, "price_unit": 1, "sale_line_ids": ids}
+                for i, ids in ((100, [10]), (101, [10, 10]), (102, []))]
+    t = _orders_world(spark, orders, lines, invoice_line=invoices)
+    rows = logistics.delivery_manifest(spark, t, D).collect()
+    assert sorted(r.invoice_id for r in rows) == [100, 101]
+    assert {r.date_confirm for r in rows} == {D}
+
+
+def test_returns_need_a_resolvable_ref_and_a_reason(spark):
+    base = {"return_id": 1, "code": "RET1", "partner_id": 3, "date": "2018-03-16 10:00:00",
+            "create_date": "2018-03-16 10:00:00", "product_id": 7, "product_returned_quantity": 2}
+    returns = [dict(base, id=1, ref="sale.order,1", reason_code="DMG", unit_sale_price=5),
+               dict(base, id=2, ref="sale.order,1x", reason_code="DMG", unit_sale_price=5),
+               dict(base, id=3, ref="sale.order,1", reason_code=None, unit_sale_price=5),
+               dict(base, id=4, ref="stock.picking,1", reason_code="LATE", unit_sale_price=None)]
+    t = _orders_world(spark, [{"id": 1, "name": "SO1", "state": "sale"}], [], return_line=returns)
+    rows = sorted(logistics.delivery_returns(spark, t, D).collect(), key=lambda r: r.claim_origine)
+    assert [(r.claim_origine, r.product_return_value) for r in rows] == [("DMG", 10.0), ("LATE", None)]
+
+
+def test_received_moves_sent_twice_count_once(spark):
+    day = "2018-03-16 09:00:00"
+    move = {"id": 5, "product_id": 7, "product_qty": 4, "uom_factor": 1, "purchase_line_id": 1, "state": "done",
+            "location_id": 8, "location_dest_id": 12, "write_date": day, "scheduled_date": day}
+    t = tables(
+        spark,
+        purchase_line=[{"id": 1, "order_id": 100, "order_name": "PO100", "state": "approved", "supplier_id": 3,
+                        "create_date": day, "date_order": day, "date_planned": day, "product_id": 7,
+                        "uom_factor": 1, "product_qty": 4}],
+        stock_move=[move, move, dict(move, id=6, state="cancel")],
+    )
+    rows = purchasing.received_purchase_orders(spark, t, D).collect()
+    assert [(r.move_id, r.qty_received, r.supplier) for r in rows] == [(5, 4.0, None)]
+
+
+def test_institutions_with_one_name_are_counted_together(spark):
+    partners = [{"id": 3, "name": "St-Mary", "create_date": "2018-01-01 00:00:00"},
+                {"id": 5, "name": "St-Mary", "create_date": "2018-01-01 00:00:00"},
+                {"id": 6, "name": "Shop", "create_date": "2018-01-01 00:00:00"}]
+    orders = [{"id": 1, "name": "SO1", "state": "draft", "partner_id": 3, "date_delivery": "2018-03-18"},
+              {"id": 2, "name": "SO2", "state": "cancel", "partner_id": 5, "date_delivery": "2018-03-18"},
+              {"id": 3, "name": "SO3", "state": "sale", "partner_id": 5, "date_delivery": "2018-03-17"},
+              {"id": 4, "name": "SO4", "state": "sale", "partner_id": 6, "date_delivery": "2018-03-17"},
+              {"id": 5, "name": "SO5", "state": "sale", "partner_id": 3, "date_delivery": "2018-03-19"}]
+    t = _orders_world(spark, orders, [], partners=partners)
+    rows = [(r.institution, r.orders, r.date_delivery.isoformat()) for r in logistics.institution_deliveries(spark, t, D).collect()]
+    assert rows == [("St-Mary", 1, "2018-03-17"), ("St-Mary", 2, "2018-03-18")]
+
+
+def test_price_changes_once_each_with_editor(spark):
+    audit = {"log_id": 1, "model": "Product Template", "res_id": 7, "record_name": "Seven", "field": "list_price",
+             "old_value": "1250.0", "new_value": "1300.0"}
+    rows = [dict(audit, id=1, user_id=50, write_date="2018-03-15 10:00:00"),
+            dict(audit, id=1, user_id=50, write_date="2018-03-15 10:00:00"),
+            dict(audit, id=2, user_id=99, write_date="2018-03-16 11:00:00"),
+            dict(audit, id=3, user_id=50, write_date="2018-03-13 23:59:59"),
+            dict(audit, id=4, user_id=50, field="name", write_date="2018-03-16 12:00:00")]
+    t = tables(spark, audit_line=rows,
+               res_partner=[{"id": 3, "name": "Editor", "user_id": 50, "create_date": "2018-01-01 00:00:00"}])
+    got = [(r.change_id, r.changed_by, r.old_price) for r in pricing.price_changes(spark, t, D).collect()]
+    assert got == [(2, None, "1250.0"), (1, "Editor", "1250.0")]
+
+
+def test_requisition_rows_per_unit_and_nulls_as_zero(spark):
+    day = "2018-03-16 08:00:00"
+    base = {"requisition_id": 1, "requisition_date": day, "create_date": day, "product_id": 7, "uom_factor": 1}
+    t = tables(
+        spark,
+        product=[{"id": 7, "default_code": "P7", "name": "Seven", "list_price": 1, "uom_name": "Unit(s)",
+                  "create_date": day, "categ_id": 1, "can_stock": True}],
+        product_category=[{"id": 1, "name": "Leaf"}],
+        requisition_line=[dict(base, id=1, uom_name="Unit(s)", product_qty=5, qty_to_purchase=None, qty_available=None),
+                          dict(base, id=2, uom_name="Box", product_qty=1, qty_to_purchase=2, qty_available=3)],
+    )
+    rows = {r.uom_name: r for r in purchasing.requisition_vs_purchase(spark, t, D).collect()}
+    assert (rows["Unit(s)"].qoh, rows["Unit(s)"].qty_2_purchase, rows["Unit(s)"].state) == (0.0, 0.0, "not purchased")
+    assert (rows["Box"].qoh, rows["Box"].qty_ordered, rows["Box"].state) == (3.0, 1.0, "purchase not required")
+    assert rows["Box"].product_categ_name == "Leaf"
