@@ -1,11 +1,12 @@
 """Dimension lookups shared by the reports.
 
 Each function returns a narrow, renamed projection of a dimension table so a
-report joins only the columns it shows. Joins against ``product`` and
-``res_partner`` are left to Spark: both tables grow with the business, so they
-are broadcast only when the planner (or adaptive execution, from the real
-size at run time) finds them small enough. ``product_category`` is a fixed
-list of under a hundred rows and is broadcast outright.
+report joins only the columns it shows. No join is hinted: Spark broadcasts a
+side only when its measured size is under the broadcast threshold (from file
+statistics when planning, from the real shuffle size under adaptive
+execution), and falls back to a shuffle join otherwise. The category tree, a
+few kilobytes, is broadcast that way; ``product`` and ``res_partner`` grow
+with the business and are broadcast only while they stay small.
 """
 
 from __future__ import annotations
@@ -24,12 +25,10 @@ def categories(t: Tables) -> DataFrame:
     """
     cat = t["product_category"]
     parent = cat.select(F.col("id").alias("_pid"), F.col("name").alias("parent_category"))
-    return F.broadcast(
-        cat.join(F.broadcast(parent), cat["parent_id"] == parent["_pid"], "left").select(
-            F.col("id").alias("categ_id"),
-            F.col("name").alias("category"),
-            "parent_category",
-        )
+    return cat.join(parent, cat["parent_id"] == parent["_pid"], "left").select(
+        F.col("id").alias("categ_id"),
+        F.col("name").alias("category"),
+        "parent_category",
     )
 
 
