@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from dukaflow.sources.snapshots import SnapshotSpec, not_stored
+from dukaflow.functions.calendar import in_days
+from dukaflow.sources.snapshots import SnapshotSpec, first_per_snapshot_key, not_stored, read_table
 from tests.reports import REPORTS
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -38,3 +40,14 @@ def test_null_safe_anti_join_is_an_equi_join(spark, scratch):
     plan = _plan(not_stored(batch, stored, spec.keys))
     assert "NestedLoop" not in plan
     assert [r.k for r in not_stored(batch, stored, spec.keys).collect()] == [None]
+
+
+def test_stored_side_of_a_load_reads_only_the_batch_days(spark, scratch):
+    spec = SnapshotSpec("letters", ("k", "date_report"), "k string, v bigint, date_report date")
+    path = os.path.join(scratch, "letters")
+    days = [dt.date(2018, 3, d) for d in (14, 15, 16)]
+    spark.createDataFrame([("A", 1, d) for d in days], spec.schema).write.partitionBy("date_report").parquet(path)
+    stored = read_table(spark, path, spec).filter(in_days(F.col("date_report"), days[2], days[2] + dt.timedelta(days=1)))
+    batch = spark.createDataFrame([("A", 2, days[2])], spec.schema)
+    plan = _plan(not_stored(first_per_snapshot_key(batch, spec), stored, spec.keys))
+    assert "PartitionFilters: [isnotnull(date_report" in plan
