@@ -328,7 +328,9 @@ def new_agent_deliveries(spark: SparkSession, source, d=DEFAULT_DAY, max_orders:
     t = as_tables(spark, source)
     tomorrow = to_day(d) + dt.timedelta(days=1)
     due = orders_of(t, F.col("date_delivery") == F.lit(tomorrow), "name", "partner_id", "date_order", "date_delivery")
-    orders = keys_by_frequency(due, "partner_id", counted=t["sale_order"].select("partner_id"), hi=max_orders)
+    # count only the agents who have an order due, over all their orders
+    their_orders = t["sale_order"].select("partner_id").join(due.select("partner_id").distinct(), "partner_id", "left_semi")
+    orders = keys_by_frequency(due, "partner_id", counted=their_orders, hi=max_orders)
     rows = order_lines(orders, t)
     rows = with_partner(rows, t, "partner_id", "agent", ["name", "phone", "associate_id", "route_name"])
     rows = with_partner(rows, t, "agent_associate_id", "assoc", ["name"])
