@@ -16,8 +16,12 @@ def audit_rows(audit: DataFrame, condition: Column | None = None) -> DataFrame:
 
 
 def with_editor(rows: DataFrame, t: Tables) -> DataFrame:
-    """Add ``changed_by``, the name of the partner whose login made the change."""
-    return rows.join(editors(t), "user_id", "left")
+    """Add ``changed_by``, the name of the partner whose login made the change.
+
+    Only the logins that appear in ``rows`` are looked up.
+    """
+    logins = rows.select("user_id").distinct()
+    return rows.join(editors(t, logins), "user_id", "left")
 
 
 def audit_trail(t: Tables, since: Column, model: str | None = None, field: str | None = None) -> DataFrame:
