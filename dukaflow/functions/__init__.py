@@ -1,0 +1 @@
+"""Column functions: the working-day calendar, base units, rounding and status rules."""

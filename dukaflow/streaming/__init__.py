@@ -1,0 +1 @@
+"""Streaming feeds that keep reports current from appended files."""
