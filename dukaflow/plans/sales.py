@@ -25,8 +25,10 @@ from dukaflow.functions.calendar import (
 )
 from dukaflow.functions.measures import dbl
 from dukaflow.operators.enrich import enriched_lines, line_value, order_lines, orders_of, with_partner, with_product
+from dukaflow.operators import lookups
 from dukaflow.operators.frequency import keys_by_frequency
 from dukaflow.operators.sections import stacked_sections
+from dukaflow.operators.skew import salted_join
 from dukaflow.plans.purchasing import DEFAULT_DAY, _one_day
 from dukaflow.sources.schemas import DEC
 from dukaflow.sources.tables import Tables, as_tables
@@ -42,12 +44,16 @@ HIGH_VALUE_PRODUCTS = "High value products"
 # ---------------------------------------------------------------- confirmed order lines
 
 
-def confirmed_order_lines_from(orders: DataFrame, t: Tables, lines: DataFrame | None = None) -> DataFrame:
+def confirmed_order_lines_from(
+    orders: DataFrame, t: Tables, lines: DataFrame | None = None, salt_buckets: int | None = None
+) -> DataFrame:
     """Confirmed-order-line rows for the given orders (``sale_order`` rows).
 
     Lines, product, agent (with a route) and customer must all exist;
     ``date_report`` is the order's ``date_order``. ``lines`` defaults to the
-    ``sale_order_line`` table (a stream passes its own).
+    ``sale_order_line`` table (a stream passes its own). With ``salt_buckets``
+    the product join, whose hottest key holds a large share of the lines, is
+    salted over that many tasks.
     """
     lines = t["sale_order_line"] if lines is None else lines
     orders = orders.filter(F.col("state").isin(*CONFIRMED_STATES)).select(
@@ -67,7 +73,10 @@ def confirmed_order_lines_from(orders: DataFrame, t: Tables, lines: DataFrame |
         "price_unit",
     )
     rows = ln.join(orders, "so_id", "inner")
-    rows = with_product(rows, t, how="inner")
+    if salt_buckets:
+        rows = salted_join(rows, lookups.products(t), "product_id", "inner", salt_buckets)
+    else:
+        rows = with_product(rows, t, how="inner")
     rows = with_partner(rows, t, "partner_id", "agent", ["name", "route_id", "route_name"], how="inner")
     rows = rows.filter(F.col("agent_route_id").isNotNull())
     rows = with_partner(rows, t, "customer_id", "customer", ["name"], how="inner")

@@ -72,7 +72,7 @@ def _run(stream_writer, progress: str) -> None:
 
 
 def confirmed_order_lines_stream(
-    spark: SparkSession, source, root: str | None = None, feed: str | None = None
+    spark: SparkSession, source, root: str | None = None, feed: str | None = None, salt_buckets: int = 8
 ) -> DataFrame:
     """Keep the confirmed-order-lines snapshot current as order lines arrive.
 
@@ -81,13 +81,16 @@ def confirmed_order_lines_stream(
     by line id alone. Line ids already seen are dropped in the stream's state,
     so a file landing twice adds nothing; a micro-batch replayed after a
     failure is compared only with the stored partitions of its own days.
+    Micro-batches are not re-planned at run time, so the product join, whose
+    hottest product holds a large share of the lines, is salted over
+    ``salt_buckets`` tasks.
     """
     t = as_tables(spark, source)
     root, progress = _paths(spark, root, "confirmed-lines-stream")
     spec = snapshots.CONFIRMED_SALE_ORDER
     target = table_path(root, spec)
     lines = table_stream(spark, t, "sale_order_line", feed).dropDuplicates(["id"])
-    rows = sales.confirmed_order_lines_from(t["sale_order"], t, lines=lines)
+    rows = sales.confirmed_order_lines_from(t["sale_order"], t, lines=lines, salt_buckets=salt_buckets)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = [r.date_report for r in batch.select("date_report").distinct().collect()]

@@ -418,3 +418,17 @@ def test_requisition_rows_per_unit_and_nulls_as_zero(spark):
     assert (rows["Unit(s)"].qoh, rows["Unit(s)"].qty_2_purchase, rows["Unit(s)"].state) == (0.0, 0.0, "not purchased")
     assert (rows["Box"].qoh, rows["Box"].qty_ordered, rows["Box"].state) == (3.0, 1.0, "purchase not required")
     assert rows["Box"].product_categ_name == "Leaf"
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from dukaflow.operators.skew import salted_join
+
+    # made-up rows: key 1 is hot, key 3 has no match, key None never matches
+    left = spark.createDataFrame([(i, 1) for i in range(50)] + [(100, 2), (101, 3), (102, None)], "lid bigint, k bigint")
+    right = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], "k bigint, name string")
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, left.join(right, "k", how).select("lid", "k", "name").collect()), key=str)
+        salted = sorted(map(tuple, salted_join(left, right, "k", how, 4).select("lid", "k", "name").collect()), key=str)
+        assert salted == plain
+    with pytest.raises(ValueError):
+        salted_join(left, right, "k", "right")
