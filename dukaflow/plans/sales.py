@@ -52,8 +52,8 @@ def confirmed_order_lines_from(
     Lines, product, agent (with a route) and customer must all exist;
     ``date_report`` is the order's ``date_order``. ``lines`` defaults to the
     ``sale_order_line`` table (a stream passes its own). With ``salt_buckets``
-    the product join, whose hottest key holds a large share of the lines, is
-    salted over that many tasks.
+    the product, agent and customer joins, whose hottest keys hold a large
+    share of the lines, are salted over that many tasks.
     """
     lines = t["sale_order_line"] if lines is None else lines
     orders = orders.filter(F.col("state").isin(*CONFIRMED_STATES)).select(
@@ -74,12 +74,17 @@ def confirmed_order_lines_from(
     )
     rows = ln.join(orders, "so_id", "inner")
     if salt_buckets:
+        agents = lookups.partners(t, "agent", "name", "route_id", "route_name").withColumnRenamed("agent_id", "partner_id")
+        customers = lookups.partners(t, "customer", "name")
         rows = salted_join(rows, lookups.products(t), "product_id", "inner", salt_buckets)
+        rows = salted_join(rows, agents, "partner_id", "inner", salt_buckets)
+        rows = rows.filter(F.col("agent_route_id").isNotNull())
+        rows = salted_join(rows, customers, "customer_id", "inner", salt_buckets)
     else:
         rows = with_product(rows, t, how="inner")
-    rows = with_partner(rows, t, "partner_id", "agent", ["name", "route_id", "route_name"], how="inner")
-    rows = rows.filter(F.col("agent_route_id").isNotNull())
-    rows = with_partner(rows, t, "customer_id", "customer", ["name"], how="inner")
+        rows = with_partner(rows, t, "partner_id", "agent", ["name", "route_id", "route_name"], how="inner")
+        rows = rows.filter(F.col("agent_route_id").isNotNull())
+        rows = with_partner(rows, t, "customer_id", "customer", ["name"], how="inner")
     return rows.select(
         "so_id",
         "so_name",

@@ -81,9 +81,9 @@ def confirmed_order_lines_stream(
     by line id alone. Line ids already seen are dropped in the stream's state,
     so a file landing twice adds nothing; a micro-batch replayed after a
     failure is compared only with the stored partitions of its own days.
-    Micro-batches are not re-planned at run time, so the product join, whose
-    hottest product holds a large share of the lines, is salted over
-    ``salt_buckets`` tasks.
+    Micro-batches are not re-planned at run time, so the product, agent and
+    customer joins, whose hottest keys hold a large share of the lines, are
+    salted over ``salt_buckets`` tasks.
     """
     t = as_tables(spark, source)
     root, progress = _paths(spark, root, "confirmed-lines-stream")
