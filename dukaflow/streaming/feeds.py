@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dukaflow.operators import stock
 from dukaflow.operators.lookups import editors
+from dukaflow.operators.skew import salted_join
 from dukaflow.operators.stock import LOCATION_STOCK_ALL
 from dukaflow.plans import logistics, pricing, sales, snapshots
 from dukaflow.session import new_run_dir
@@ -200,11 +201,14 @@ def backlog_alerts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- price changes
 
 
-def price_change_stream(spark: SparkSession, source, root: str | None = None, feed: str | None = None) -> DataFrame:
+def price_change_stream(
+    spark: SparkSession, source, root: str | None = None, feed: str | None = None, salt_buckets: int = 8
+) -> DataFrame:
     """Feed of list-price changes from the audit stream, one row per audit row id.
 
     The feed table is partitioned by the day of the change; a replayed
-    micro-batch is compared only with the days it holds.
+    micro-batch is compared only with the days it holds. One editor may make
+    most of the changes, so the editor lookup is salted.
     """
     t = as_tables(spark, source)
     root, progress = _paths(spark, root, "price-change-stream")
@@ -214,7 +218,7 @@ def price_change_stream(spark: SparkSession, source, root: str | None = None, fe
         .filter((F.col("model") == pricing.PRODUCT_TEMPLATE) & (F.col("field") == pricing.LIST_PRICE_FIELD))
         .dropDuplicates(["id"])
     )
-    rows = audit.join(editors(t), "user_id", "left").select(
+    rows = salted_join(audit, editors(t), "user_id", "left", salt_buckets).select(
         F.col("id").alias("change_id"),
         F.col("write_date").alias("date_changed"),
         F.col("record_name").alias("product_name"),
