@@ -159,6 +159,7 @@ def delivery_backlog_stream(
     threshold: int = logistics.DEFAULT_BACKLOG_THRESHOLD,
     root: str | None = None,
     feed: str | None = None,
+    salt_buckets: int = 8,
 ) -> DataFrame:
     """Watch the delivery-sync feed; raise the backlog alert once when it passes the threshold.
 
@@ -172,7 +173,7 @@ def delivery_backlog_stream(
     root, progress = _paths(spark, root, "backlog-stream")
     counts, alerts = table_path(root, BACKLOG_COUNT), table_path(root, BACKLOG_ALERT)
     lines = table_stream(spark, t, "sale_order_line", feed)
-    pending = logistics.unprocessed_deliveries_of(lines, t).dropDuplicates(["line_id"])
+    pending = logistics.unprocessed_deliveries_of(lines, t, salt_buckets).dropDuplicates(["line_id"])
     running = pending.agg(F.count(F.lit(1)).alias("backlog"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
