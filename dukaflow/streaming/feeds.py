@@ -159,14 +159,16 @@ def delivery_backlog_stream(
     threshold: int = logistics.DEFAULT_BACKLOG_THRESHOLD,
     root: str | None = None,
     feed: str | None = None,
-    salt_buckets: int = 8,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Watch the delivery-sync feed; raise the backlog alert once when it passes the threshold.
 
     Lines are de-duplicated by id in the stream's state and counted. Each
     micro-batch records the running count; the first batch whose count is
     above the threshold also writes the alert. The result is the alert row
-    for the final count, or no row.
+    for the final count, or no row. ``salt_buckets`` salts the order lookup
+    when single orders are large; it repeats the order table that many times
+    per micro-batch, so it is off by default.
     """
     t = as_tables(spark, source)
     limit = logistics.effective_threshold(threshold)
