@@ -6,8 +6,9 @@ in a checkpoint folder, so a job stopped and started again resumes where it
 left off. Sinks are idempotent by key: a micro-batch that Spark replays after
 a failure, or a file that lands twice, stores nothing twice.
 
-``run`` starts a job with ``trigger(availableNow=True)``, processes every file
-present and returns the sink as a batch DataFrame. ``feed`` is the folder (or
+Each job runs with ``trigger(availableNow=True)``: it processes every file
+present, stops, and returns its sink as a batch DataFrame; run it again (with
+the same ``root``) to take up newly landed files. ``feed`` is the folder (or
 glob) where the table's files land; by default it is the table's own file in
 the source folder.
 """
