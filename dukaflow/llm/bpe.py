@@ -19,6 +19,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from dukaflow.llm.tables import corpus_table
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: Encoded pre-tokens that a worker keeps; beyond it the memory is started anew.
-REMEMBERED = 200_000
+#: Encoded pre-tokens that a worker keeps; beyond it, those not met again since the last time are forgotten.
+REMEMBERED = 300_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -53,6 +54,7 @@ class ByteBpe(dict):
         characters = byte_characters()
         to_byte = {c: b for b, c in enumerate(characters)}
         self.byte_ids = [vocab[c] for c in characters]
+        self.older: dict[str, bytes] = {}
         self.ranks: dict[int, int] = {}
         self.merged: list[int] = []
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -67,41 +69,48 @@ class ByteBpe(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        self[piece] = ids = array("i", self.merge([self.byte_ids[b] for b in piece.encode()])).tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("i", self.merge([self.byte_ids[b] for b in piece.encode()])).tobytes()
+        self[piece] = ids
         return ids
 
     def merge(self, symbols: list[int | None]) -> list[int]:
         """The symbols after every merge that applies, lowest rank first."""
-        end, ranks = len(symbols), self.ranks
+        end, rank_of, merged = len(symbols), self.ranks.get, self.merged
         if end < 2:
             return symbols
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        # an entry is the rank of a pair with the place of its left symbol in the low 32 bits
         heap = [
-            (rank, i)
-            for i in range(end - 1)
-            if (rank := ranks.get(symbols[i] << 32 | symbols[i + 1])) is not None
+            rank << 32 | i
+            for i, (a, b) in enumerate(pairwise(symbols))
+            if (rank := rank_of(a << 32 | b)) is not None
         ]
         heapify(heap)
         while heap:
-            rank, i = heappop(heap)
-            if symbols[i] is None or (right := after[i]) == end:
-                continue
-            if ranks.get(symbols[i] << 32 | symbols[right]) != rank:
+            entry = heappop(heap)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            symbol, right = symbols[i], after[i]
+            if symbol is None or right == end or rank_of(symbol << 32 | symbols[right]) != rank:
                 continue  # stale: one of the two has been merged since
-            symbols[i], symbols[right] = self.merged[rank], None
+            symbol = symbols[i] = merged[rank]
+            symbols[right] = None
             after[i] = beyond = after[right]
             if beyond < end:
                 before[beyond] = i
-                if (rank := ranks.get(symbols[i] << 32 | symbols[beyond])) is not None:
-                    heappush(heap, (rank, i))
-            if (left := before[i]) >= 0 and (rank := ranks.get(symbols[left] << 32 | symbols[i])) is not None:
-                heappush(heap, (rank, left))
+                if (rank := rank_of(symbol << 32 | symbols[beyond])) is not None:
+                    heappush(heap, rank << 32 | i)
+            left = before[i]
+            if left >= 0 and (rank := rank_of(symbols[left] << 32 | symbol)) is not None:
+                heappush(heap, rank << 32 | left)
         return [s for s in symbols if s is not None]
 
     def encode(self, text: str) -> bytes:
         """The token ids of ``text`` as packed 32-bit integers."""
-        if self.added_pattern is None or not self.added_pattern.search(text):
+        if not any(content in text for content in self.added):
             return b"".join(map(self.__getitem__, SPLIT.findall(text)))
         return b"".join(
             array("i", [self.added[part]]).tobytes()
@@ -152,7 +161,8 @@ def with_decoded_text(docs: DataFrame, tokenizer_path: str, ids: str = "token_id
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _tokenizer(spec.value)
         for batch in batches:
-            yield pa.array([bpe.decode(row.as_py() or []) for row in batch], pa.string())
+            tokens, ends = batch.values.to_numpy().tolist(), batch.offsets.to_numpy().tolist()
+            yield pa.array([bpe.decode(tokens[a:b]) for a, b in pairwise(ends)], pa.string())
 
     return docs.withColumn(to, decode(F.col(ids)))
 

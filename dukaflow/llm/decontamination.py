@@ -66,18 +66,18 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARI
     length = before + F.least(
         F.lit(SPAN + FLANK), F.size("doc_words") - F.col("doc_at"), F.size("item_words") - F.col("item_at")
     )
-    compared = F.zip_with(
-        F.slice("doc_words", F.col("doc_at") - before + 1, length),
-        F.slice("item_words", F.col("item_at") - before + 1, length),
-        lambda a, b: a == b,
+    # compared place by place, so that Spark compiles it into the join and no row ever carries a document's words
+    equal = sum(
+        F.coalesce(
+            (F.get("doc_words", F.col("doc_at") + i) == F.get("item_words", F.col("item_at") + i)).cast("int"), F.lit(0)
+        )
+        for i in range(-FLANK, SPAN + FLANK)
     )
     return (
-        hits.select("doc_id", "item_id", length.alias("length"), compared.alias("compared"))
-        .filter(F.col("length") >= LEAST_WORDS)
-        .select("doc_id", "item_id", (F.size(F.filter("compared", lambda x: x)) / F.col("length")).alias("share"))
-        .filter(F.col("share") >= similarity)
+        hits.select("doc_id", "item_id", F.when(length >= LEAST_WORDS, equal / length).alias("share"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("similarity"), F.count("*").alias("hits"))
+        .agg(F.max("share").alias("similarity"), F.count_if(F.col("share") >= similarity).alias("hits"))
+        .filter(F.col("similarity") >= similarity)
     )
 
 
