@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -169,10 +169,14 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     return pairs.join(own, "node").join(other, "pivot").select("node", "pivot", compare("own", "other").alias("similarity"))
 
 
-def near_links(members: DataFrame, texts: DataFrame, weights) -> DataFrame:
+def near_links(
+    members: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float = SIMILARITY
+) -> DataFrame:
     """``node, pivot`` links that join the similar nodes of each bucket of ``members`` (``bucket, node``).
 
-    The number of pivots per bucket doubles with each pass.
+    ``compare`` adds the ``similarity`` of its pairs (``node, pivot``); one
+    minus it must be a distance. The number of pivots per bucket doubles with
+    each pass.
     """
     spark, links, pivots = members.sparkSession, None, 1
     while True:
@@ -184,14 +188,14 @@ def near_links(members: DataFrame, texts: DataFrame, weights) -> DataFrame:
         )
         met = members.join(chosen, "bucket")
         pairs = met.filter("node <> pivot").select("node", "pivot").distinct()
-        found = stage(spark, _compared(pairs, texts, weights), "near-links")
-        close = found.filter(F.col("similarity") >= SIMILARITY).select("node", "pivot")
+        found = stage(spark, compare(pairs), "near-links")
+        close = found.filter(F.col("similarity") >= threshold).select("node", "pivot")
         links = close if links is None else links.union(close)
         against = met.filter("node <> pivot").join(found, ["node", "pivot"])
-        stranger = F.when(F.col("similarity") < SIMILARITY, F.col("similarity"))
+        stranger = F.when(F.col("similarity") < threshold, F.col("similarity"))
         nearest = against.groupBy("bucket", "pivot").agg(F.max(stranger).alias("nearest"))
-        linked = F.col("similarity") >= SIMILARITY
-        apart = F.col("nearest").isNull() | (F.col("similarity") > F.col("nearest") + (1 - SIMILARITY))
+        linked = F.col("similarity") >= threshold
+        apart = F.col("nearest").isNull() | (F.col("similarity") > F.col("nearest") + (1 - threshold))
         open_nodes = (
             against.join(nearest, ["bucket", "pivot"])
             .groupBy("bucket", "node")
@@ -235,7 +239,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")),
         "near-texts",
     )
-    links = near_links(members, compared, weights)
+    links = near_links(members, lambda pairs: _compared(pairs, compared, weights))
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
     named = nodes.join(classes, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("class_id"), "copies"
