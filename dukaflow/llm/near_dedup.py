@@ -32,15 +32,15 @@ from dukaflow.llm.tables import corpus_table
 from dukaflow.sources.snapshots import stage
 
 SHINGLE, SIMILARITY = 5, 0.8
-BANDS, ROWS = 16, 5
+BANDS, ROWS = 14, 5
 #: A word in fewer than one in so many documents weighs as if it were in one in so many. That bounds the table of
 #: word weights by this number times the words of an average document.
 RAREST = 1_000
 #: Rows of shared random numbers; a shingle picks its row by its hash.
-POOL = 1 << 14
+POOL = 1 << 12
 #: Shingles sampled at once.
 CHUNK = 2_048
-#: Word hashes that a worker keeps; beyond it the memory is started anew.
+#: Words that a worker keeps between texts; beyond it the memory is started anew.
 REMEMBERED = 500_000
 
 WORD = re.compile(r"\w+")
@@ -62,7 +62,7 @@ def word_weights(docs: DataFrame) -> dict[str, float]:
 
 
 class Sampler(dict):
-    """Shingles and weighted samples of texts; as a mapping, the hash of each word seen so far."""
+    """Shingles and weighted samples of texts; as a mapping, the number of each word seen so far."""
 
     def __init__(self, weights: dict[str, float]):
         self.weights, self.rare = weights, 1 + float(np.log(RAREST))
@@ -70,23 +70,27 @@ class Sampler(dict):
         shape = (POOL, BANDS * ROWS)
         self.rate = random.gamma(2.0, 1.0, shape).astype("float32")
         self.per_rate = 1 / self.rate
-        self.level = np.log(random.gamma(2.0, 1.0, shape)).astype("float32")
         self.shift = random.random(shape, "float32")
+        self.level = np.log(random.gamma(2.0, 1.0, shape)).astype("float32") - self.rate * (1 - self.shift)
+        self.hash_of, self.weight_of = np.empty(REMEMBERED, "uint64"), np.empty(REMEMBERED)
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
+        self[word] = number = len(self)
+        if number == len(self.hash_of):
+            self.hash_of, self.weight_of = np.resize(self.hash_of, 2 * number), np.resize(self.weight_of, 2 * number)
+        self.hash_of[number] = xxhash.xxh64_intdigest(word)
+        self.weight_of[number] = self.weights.get(word, self.rare)
+        return number
 
     def shingles(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of ``words`` by hash, and their weights. Fewer than five words are one shingle."""
         n = len(words)
         if not n:
             return np.empty(0, "uint64"), np.empty(0)
-        hashes = np.fromiter(map(self.__getitem__, words), "uint64", n)
-        rare, get = self.rare, self.weights.get
-        weights = np.fromiter((get(w, rare) for w in words), "float64", n)
+        if len(self) > REMEMBERED:
+            self.clear()
+        numbers = np.fromiter(map(self.__getitem__, words), "int64", n)
+        hashes, weights = self.hash_of[numbers], self.weight_of[numbers]
         width = min(SHINGLE, n)
         found, mean = np.zeros(n - width + 1, "uint64"), np.zeros(n - width + 1)
         for i in range(width):
@@ -106,9 +110,14 @@ class Sampler(dict):
         logs, columns = np.log(weights).astype("float32")[:, None], np.arange(BANDS * ROWS)
         for at in range(0, len(shingles), CHUNK):
             part = shingles[at : at + CHUNK]
-            row = (part * MIX >> np.uint64(50)).astype("int64")
-            step = np.floor(logs[at : at + CHUNK] * self.per_rate[row] + self.shift[row])
-            value = self.level[row] - self.rate[row] * (step - self.shift[row] + 1)
+            row = (part * MIX >> np.uint64(52)).astype("int64")
+            step = self.per_rate.take(row, axis=0)
+            step *= logs[at : at + CHUNK]
+            step += self.shift.take(row, axis=0)
+            np.floor(step, out=step)
+            value = self.rate.take(row, axis=0)
+            value *= step
+            np.subtract(self.level.take(row, axis=0), value, out=value)
             lowest = value.argmin(axis=0)
             better = value[lowest, columns] < best
             best = np.where(better, value[lowest, columns], best)
