@@ -4,14 +4,19 @@
     python -m dukaflow snapshots --source /data/erp --root /warehouse/snapshots --start 2018-03-01 --end 2018-04-01
 
 Parameters are given as ``name=value``; a value of digits becomes a number
-and a comma-separated value a tuple (``locations=12,61``).
+and a comma-separated value a tuple (``locations=12,61``). A single value does
+for a parameter that takes several (``locations=12``). ``snapshots`` prints the
+totals per table; ``--counts`` names a folder for the counts per day.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
+from pyspark.sql import functions as F
+
 from dukaflow.plans import exports, inventory, logistics, pricing, purchasing, sales, snapshots
 from dukaflow.session import build_session
 from dukaflow.sources.export import write_csv
@@ -25,6 +30,16 @@ def _value(text: str):
     return tuple(values) if len(values) > 1 else values[0]
 
 
+def _parameters(report, given: list[str]) -> dict:
+    """The ``name=value`` texts as arguments of ``report``; where its default is a tuple, so is the value."""
+    values = {name: _value(text) for name, _, text in (pair.partition("=") for pair in given)}
+    defaults = {name: p.default for name, p in inspect.signature(report).parameters.items()}
+    return {
+        name: (value,) if isinstance(defaults.get(name), tuple) and not isinstance(value, tuple) else value
+        for name, value in values.items()
+    }
+
+
 def _report(name: str):
     for module in REPORT_MODULES:
         fn = getattr(module, name, None)
@@ -46,17 +61,19 @@ def main(argv=None) -> int:
     snap.add_argument("--root", required=True, help="folder holding the snapshot tables")
     snap.add_argument("--start", required=True)
     snap.add_argument("--end", required=True)
+    snap.add_argument("--counts", help="folder for the stored and skipped rows per table and day, as CSV")
     args = parser.parse_args(argv)
 
     spark = build_session("dukaflow")
     if args.command == "report":
-        params = dict(p.split("=", 1) for p in args.param)
-        df = _report(args.name)(spark, args.source, **{k: _value(v) for k, v in params.items()})
-        write_csv(df, args.out)
+        report = _report(args.name)
+        write_csv(report(spark, args.source, **_parameters(report, args.param)), args.out)
     else:
-        snapshots.backfill_all_snapshots(spark, args.source, args.start, args.end, root=args.root).show(
-            1000, truncate=False
-        )
+        counts = snapshots.backfill_all_snapshots(spark, args.source, args.start, args.end, root=args.root)
+        if args.counts:
+            write_csv(counts, args.counts)
+        totals = counts.groupBy("table_name").agg(F.sum("inserted").alias("inserted"), F.sum("duplicates").alias("duplicates"))
+        totals.orderBy("table_name").show(truncate=False)
     return 0
 
 

@@ -104,11 +104,9 @@ def ref_record_id(ref) -> Column:
     """The id in a ``"model,id"`` reference: text after the first comma as a whole integer.
 
     Blanks around the number are allowed; anything else (no comma, junk,
-    null) gives null. The model part is not checked.
+    null, a number beyond 64 bits) gives null. The model part is not checked.
     """
     ref = col_(ref)
     comma = F.instr(ref, ",")
     tail = F.trim(F.substr(ref, comma + 1))
-    return F.when(
-        (comma > 0) & tail.rlike(r"^[+-]?[0-9]{1,18}$"), tail.cast("bigint")
-    )
+    return F.when((comma > 0) & tail.rlike(r"^[+-]?[0-9]+$"), tail.try_cast("bigint"))

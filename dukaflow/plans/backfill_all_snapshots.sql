@@ -55,8 +55,8 @@ r06 AS (
     SELECT o.id AS so_id, r.product_id, CAST(r.date AS DATE) AS date_report
     FROM (SELECT *,
                  CASE WHEN strpos(ref, ',') > 0
-                       AND regexp_matches(trim(substr(ref, strpos(ref, ',') + 1)), '^[+-]?[0-9]{1,18}$')
-                      THEN CAST(trim(substr(ref, strpos(ref, ',') + 1)) AS BIGINT) END AS ref_order
+                       AND regexp_matches(trim(substr(ref, strpos(ref, ',') + 1)), '^[+-]?[0-9]+$')
+                      THEN TRY_CAST(trim(substr(ref, strpos(ref, ',') + 1)) AS BIGINT) END AS ref_order
           FROM return_line
           WHERE date >= TIMESTAMP '2018-03-01' AND date < TIMESTAMP '2018-04-01' AND reason_code IS NOT NULL) r
     JOIN sale_order o ON o.id = r.ref_order

@@ -160,8 +160,8 @@ FROM (
     WITH r AS (
         SELECT *,
                CASE WHEN strpos(ref, ',') > 0
-                     AND regexp_matches(trim(substr(ref, strpos(ref, ',') + 1)), '^[+-]?[0-9]{1,18}$')
-                    THEN CAST(trim(substr(ref, strpos(ref, ',') + 1)) AS BIGINT) END AS so_id
+                     AND regexp_matches(trim(substr(ref, strpos(ref, ',') + 1)), '^[+-]?[0-9]+$')
+                    THEN TRY_CAST(trim(substr(ref, strpos(ref, ',') + 1)) AS BIGINT) END AS so_id
         FROM return_line
         WHERE CAST(date AS DATE) = DATE '2018-03-16' AND reason_code IS NOT NULL
     )

@@ -95,7 +95,7 @@ def available_vs_outbound_sheet(spark: SparkSession, source, d=DEFAULT_DAY, loca
     rep = available_vs_outbound_range(
         as_tables(spark, source), *_one_day(d), locations=locations, keep_unknown_products=True
     )
-    return rep.drop("product_id").orderBy(F.asc_nulls_last("product_code"))
+    return rep.orderBy(F.asc_nulls_last("product_code"), "product_id").drop("product_id")
 
 
 # ---------------------------------------------------------------- historical stock on hand

@@ -99,7 +99,8 @@ def requisition_vs_purchase_sheet(spark: SparkSession, source, d=DEFAULT_DAY) ->
     """The mailed sheet: the report without ``product_id``, date before state, by code."""
     rep = requisition_vs_purchase(spark, source, d)
     cols = [c for c in rep.columns if c not in ("product_id", "state", "date_report")]
-    return rep.select(*cols, "date_report", "state").orderBy(F.asc_nulls_last("product_code"))
+    in_order = rep.orderBy(F.asc_nulls_last("product_code"), "product_id", "uom_name")
+    return in_order.select(*cols, "date_report", "state")
 
 
 # ---------------------------------------------------------------- purchase vs inbound

@@ -25,10 +25,8 @@ from dukaflow.functions.calendar import (
 )
 from dukaflow.functions.measures import dbl
 from dukaflow.operators.enrich import enriched_lines, line_value, order_lines, orders_of, with_partner, with_product
-from dukaflow.operators import lookups
 from dukaflow.operators.frequency import keys_by_frequency
 from dukaflow.operators.sections import stacked_sections
-from dukaflow.operators.skew import salted_join
 from dukaflow.plans.purchasing import DEFAULT_DAY, _one_day
 from dukaflow.sources.schemas import DEC
 from dukaflow.sources.tables import Tables, as_tables
@@ -45,15 +43,13 @@ HIGH_VALUE_PRODUCTS = "High value products"
 
 
 def confirmed_order_lines_from(
-    orders: DataFrame, t: Tables, lines: DataFrame | None = None, salt_buckets: int | None = None
+    orders: DataFrame, t: Tables, lines: DataFrame | None = None
 ) -> DataFrame:
     """Confirmed-order-line rows for the given orders (``sale_order`` rows).
 
     Lines, product, agent (with a route) and customer must all exist;
     ``date_report`` is the order's ``date_order``. ``lines`` defaults to the
-    ``sale_order_line`` table (a stream passes its own). With ``salt_buckets``
-    the product, agent and customer joins, whose hottest keys hold a large
-    share of the lines, are salted over that many tasks.
+    ``sale_order_line`` table (a stream passes those that wait).
     """
     lines = t["sale_order_line"] if lines is None else lines
     orders = orders.filter(F.col("state").isin(*CONFIRMED_STATES)).select(
@@ -73,18 +69,10 @@ def confirmed_order_lines_from(
         "price_unit",
     )
     rows = ln.join(orders, "so_id", "inner")
-    if salt_buckets:
-        agents = lookups.partners(t, "agent", "name", "route_id", "route_name").withColumnRenamed("agent_id", "partner_id")
-        customers = lookups.partners(t, "customer", "name")
-        rows = salted_join(rows, lookups.products(t), "product_id", "inner", salt_buckets)
-        rows = salted_join(rows, agents, "partner_id", "inner", salt_buckets)
-        rows = rows.filter(F.col("agent_route_id").isNotNull())
-        rows = salted_join(rows, customers, "customer_id", "inner", salt_buckets)
-    else:
-        rows = with_product(rows, t, how="inner")
-        rows = with_partner(rows, t, "partner_id", "agent", ["name", "route_id", "route_name"], how="inner")
-        rows = rows.filter(F.col("agent_route_id").isNotNull())
-        rows = with_partner(rows, t, "customer_id", "customer", ["name"], how="inner")
+    rows = with_product(rows, t, how="inner")
+    rows = with_partner(rows, t, "partner_id", "agent", ["name", "route_id", "route_name"], how="inner")
+    rows = rows.filter(F.col("agent_route_id").isNotNull())
+    rows = with_partner(rows, t, "customer_id", "customer", ["name"], how="inner")
     return rows.select(
         "so_id",
         "so_name",

@@ -29,7 +29,6 @@ LABEL_OVERRIDES = {
     "uom_name": "Unit",
 }
 
-TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def display_label(column: str) -> str:
@@ -62,12 +61,15 @@ def write_csv(df: DataFrame, path: str, labels: Mapping[str, str] | None = None,
     )
 
 
-def timestamps_as_text(df: DataFrame, fmt: str = TIMESTAMP_TEXT_FORMAT) -> DataFrame:
-    """Timestamp columns rendered as ``'`` plus formatted text; dates and nulls unchanged."""
+def timestamps_as_text(df: DataFrame) -> DataFrame:
+    """Timestamp columns as ``'`` plus ``yyyy-MM-dd HH:mm:ss``; dates and nulls unchanged.
+
+    A timestamp without zone keeps its local time whatever the session's time zone.
+    """
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
-            cols.append(F.concat(F.lit("'"), F.date_format(F.col(field.name), fmt)).alias(field.name))
+            cols.append(F.concat(F.lit("'"), F.substring(F.col(field.name).cast("string"), 1, 19)).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)

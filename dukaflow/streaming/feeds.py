@@ -25,7 +25,7 @@ from dukaflow.operators.stock import LOCATION_STOCK_ALL
 from dukaflow.plans import logistics, pricing, sales, snapshots
 from dukaflow.session import new_run_dir
 from dukaflow.sources.schemas import SOURCE_SCHEMAS
-from dukaflow.sources.snapshots import SnapshotSpec, insert_if_absent, read_table, table_path
+from dukaflow.sources.snapshots import SnapshotSpec, ensure_table, insert_if_absent, read_table, table_path
 from dukaflow.sources.tables import Tables, as_tables
 
 PRICE_CHANGE_FEED = SnapshotSpec(
@@ -52,12 +52,21 @@ BACKLOG_ALERT = SnapshotSpec(
 )
 
 
-def table_stream(spark: SparkSession, t: Tables, name: str, feed: str | None = None) -> DataFrame:
-    """A table read as a stream of appended Parquet files, with its declared schema."""
+def table_stream(
+    spark: SparkSession, t: Tables, name: str, feed: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """A table read as a stream of appended Parquet files, with its declared schema.
+
+    ``files_per_batch`` bounds a micro-batch, so that a first run over a long
+    history goes in steps.
+    """
     if feed is None:
         folder, _, file_name = t.source_path(name).rpartition("/")
         feed = f"{folder}/{{{file_name}}}"
-    return spark.readStream.schema(SOURCE_SCHEMAS[name]).parquet(feed)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(feed)
 
 
 def _paths(spark: SparkSession, root: str | None, label: str) -> tuple[str, str]:
@@ -74,33 +83,28 @@ def _run(stream_writer, progress: str) -> None:
 
 
 def confirmed_order_lines_stream(
-    spark: SparkSession, source, root: str | None = None, feed: str | None = None, salt_buckets: int = 8
+    spark: SparkSession, source, root: str | None = None, feed: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the confirmed-order-lines snapshot current as order lines arrive.
-
-    Each arriving line is matched to its order, product, agent (with a route)
-    and customer; ``date_report`` is the order's date. The snapshot is keyed
-    by line id alone. Line ids already seen are dropped in the stream's state,
-    so a file landing twice adds nothing; a micro-batch replayed after a
-    failure is compared only with the stored partitions of its own days.
-    Micro-batches are not re-planned at run time, so the product, agent and
-    customer joins, whose hottest keys hold a large share of the lines, are
-    salted over ``salt_buckets`` tasks.
+    """Keep the confirmed-order-lines snapshot current as order lines arrive and orders are confirmed.
+
+    Order lines are entered before their order is confirmed, so arriving lines
+    are first kept as they are. Each run, also one without new files, then
+    matches the lines that are not in the snapshot yet with their order,
+    product, agent (with a route) and customer. The snapshot is keyed by line
+    id alone, so a file landing twice, a restart or an order moved to another
+    day stores no line twice.
     """
     t = as_tables(spark, source)
     root, progress = _paths(spark, root, "confirmed-lines-stream")
     spec = snapshots.CONFIRMED_SALE_ORDER
-    target = table_path(root, spec)
-    lines = table_stream(spark, t, "sale_order_line", feed).dropDuplicates(["id"])
-    rows = sales.confirmed_order_lines_from(t["sale_order"], t, lines=lines, salt_buckets=salt_buckets)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        days = [r.date_report for r in batch.select("date_report").distinct().collect()]
-        if days:
-            same_days = F.col("date_report").isin(days)
-            insert_if_absent(batch.sparkSession, batch, target, spec, checkpoint=False, stored_filter=same_days)
-
-    _run(rows.writeStream.foreachBatch(store), progress)
+    target, arrived = table_path(root, spec), f"{root}/arrived_order_lines"
+    lines = table_stream(spark, t, "sale_order_line", feed, files_per_batch)
+    _run(lines.writeStream.format("parquet").option("path", arrived), progress)
+    ensure_table(spark, target, spec)
+    stored = read_table(spark, target, spec).select(F.col("sol_id").alias("id"))
+    waiting = spark.read.schema(SOURCE_SCHEMAS["sale_order_line"]).parquet(arrived).join(stored, "id", "left_anti")
+    rows = sales.confirmed_order_lines_from(t["sale_order"], t, lines=waiting)
+    insert_if_absent(spark, rows, target, spec)
     return read_table(spark, target, spec)
 
 
@@ -108,7 +112,12 @@ def confirmed_order_lines_stream(
 
 
 def stock_on_hand_stream(
-    spark: SparkSession, source, locations=LOCATION_STOCK_ALL, root: str | None = None, feed: str | None = None
+    spark: SparkSession,
+    source,
+    locations=LOCATION_STOCK_ALL,
+    root: str | None = None,
+    feed: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running stock balance per product from the stock-move feed.
 
@@ -120,7 +129,7 @@ def stock_on_hand_stream(
     t = as_tables(spark, source)
     root, progress = _paths(spark, root, "stock-stream")
     target = table_path(root, STOCK_BALANCE)
-    moves = table_stream(spark, t, "stock_move", feed)
+    moves = table_stream(spark, t, "stock_move", feed, files_per_batch)
     totals = (
         stock.counted_moves(moves, locations)
         .groupBy("product_id")
@@ -160,6 +169,7 @@ def delivery_backlog_stream(
     threshold: int = logistics.DEFAULT_BACKLOG_THRESHOLD,
     root: str | None = None,
     feed: str | None = None,
+    files_per_batch: int | None = None,
     salt_buckets: int | None = None,
 ) -> DataFrame:
     """Watch the delivery-sync feed; raise the backlog alert once when it passes the threshold.
@@ -175,7 +185,7 @@ def delivery_backlog_stream(
     limit = logistics.effective_threshold(threshold)
     root, progress = _paths(spark, root, "backlog-stream")
     counts, alerts = table_path(root, BACKLOG_COUNT), table_path(root, BACKLOG_ALERT)
-    lines = table_stream(spark, t, "sale_order_line", feed)
+    lines = table_stream(spark, t, "sale_order_line", feed, files_per_batch)
     pending = logistics.unprocessed_deliveries_of(lines, t, salt_buckets).dropDuplicates(["line_id"])
     running = pending.agg(F.count(F.lit(1)).alias("backlog"))
 
@@ -206,7 +216,12 @@ def backlog_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_change_stream(
-    spark: SparkSession, source, root: str | None = None, feed: str | None = None, salt_buckets: int = 8
+    spark: SparkSession,
+    source,
+    root: str | None = None,
+    feed: str | None = None,
+    salt_buckets: int = 8,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Feed of list-price changes from the audit stream, one row per audit row id.
 
@@ -218,7 +233,7 @@ def price_change_stream(
     root, progress = _paths(spark, root, "price-change-stream")
     target = table_path(root, PRICE_CHANGE_FEED)
     audit = (
-        table_stream(spark, t, "audit_line", feed)
+        table_stream(spark, t, "audit_line", feed, files_per_batch)
         .filter((F.col("model") == pricing.PRODUCT_TEMPLATE) & (F.col("field") == pricing.LIST_PRICE_FIELD))
         .dropDuplicates(["id"])
     )

@@ -89,3 +89,13 @@ def test_csv_round_trip_with_labels(spark, scratch):
     rows = sorted(back.collect(), key=lambda r: r[0])
     assert rows[0][1] == 'say "hi"' and rows[1][1] is None
     assert back.filter(F.col("Order ID") == "1").first()["Date Changed"] == "'2018-03-16 09:05:01"
+
+
+def test_timestamps_as_text_keep_local_time(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ '2018-03-11 02:30:00.5' AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert timestamps_as_text(df).first().t == "'2018-03-11 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

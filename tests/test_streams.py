@@ -7,6 +7,7 @@ import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from dukaflow.plans import inventory, logistics, pricing, sales
 from dukaflow.sources.tables import Tables
@@ -46,6 +47,25 @@ def test_confirmed_lines_stream_survives_restart_and_resent_file(spark, data_dir
     assert _sorted(got) == _sorted(expected)
 
 
+def test_confirmed_lines_stream_stores_lines_of_orders_confirmed_or_moved_later(spark, data_dir, scratch):
+    source, root = os.path.join(data_dir, "sf0.01"), os.path.join(scratch, "sink")
+    tables = Tables(spark, source)
+    orders = tables["sale_order"]
+    draft = orders.withColumn("state", F.when(F.col("id") % 2 == 0, "draft").otherwise(F.col("state")))
+    moved = orders.withColumn("date_order", F.date_add("date_order", 1))
+
+    def run(sale_order):
+        now = Tables(spark, source, frames={"sale_order": sale_order})
+        return feeds.confirmed_order_lines_stream(spark, now, root=root, files_per_batch=1)
+
+    first = run(draft).count()
+    every = run(orders)
+    assert first < every.count()
+    assert _sorted(every) == _sorted(sales.confirmed_order_lines_range(tables, "2017-01-01", "2019-01-01"))
+    again = run(moved)
+    assert again.count() == again.select("sol_id").distinct().count() == every.count()
+
+
 def test_stock_stream_counts_resent_moves_once(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.01")
     feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "sink")
