@@ -17,13 +17,11 @@ bucket is lost, and a bucket of near copies costs one comparison per node.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,67 +38,92 @@ RAREST = 1_000
 POOL = 1 << 12
 #: Shingles sampled at once.
 CHUNK = 2_048
-#: Words that a worker keeps between texts; beyond it the memory is started anew.
-REMEMBERED = 500_000
+#: Shingles that a task keeps between comparisons; beyond it the memory is started anew.
+REMEMBERED = 4_000_000
 
-WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_weights(docs: DataFrame) -> dict[str, float]:
-    """1 + ln(documents / documents with the word), for the words that are not rare."""
+@lru_cache(maxsize=1)
+def _marks() -> np.ndarray:
+    """A number per code point: 0 for what parts words, a mixed one for letters, digits and the underscore."""
+    codes = np.arange(0x110000, dtype="uint64")
+    mixed = (codes + np.uint64(1)) * MIX
+    mixed ^= mixed >> np.uint64(32)
+    return mixed * MIX * np.fromiter((chr(c).isalnum() or c == 95 for c in range(0x110000)), "uint64", 0x110000)
+
+
+PLACES = np.random.default_rng(5).integers(1, 1 << 63, 1 << 10, "uint64")
+
+
+def words_of(text: str | None) -> np.ndarray:
+    """The words of ``text`` in lower case as 64-bit hashes, in order."""
+    marks = _marks()[np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "uint32")]
+    inside = marks != 0
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    if not len(edges):
+        return np.empty(0, "uint64")
+    lengths = edges[1::2] - edges[::2]
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    hashed = np.add.reduceat(marks[inside] * PLACES[place % len(PLACES)], first)
+    return (hashed ^ hashed >> np.uint64(32)) * MIX
+
+
+def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words that are not rare, sorted, and for each 1 + ln(documents / documents with the word)."""
     total = docs.count()
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.unique(words_of(text.as_py())) for text in batch.column("text")]
+            word, n = np.unique(np.concatenate([np.empty(0, "uint64"), *words]), return_counts=True)
+            yield pa.record_batch({"word": word.view("int64"), "n": n})
+
     common = (
-        docs.select(F.explode(words).alias("word"))
+        docs.select("text")
+        .mapInArrow(count, "word long, n long")
         .groupBy("word")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
         .filter(F.col("n") > total / RAREST)
         .toPandas()
     )
-    return dict(zip(common["word"], 1 + np.log(total / common["n"].to_numpy("float64")), strict=True))
+    words, n = common["word"].to_numpy("int64").view("uint64"), common["n"].to_numpy("float64")
+    order = words.argsort()
+    return words[order], 1 + np.log(total / n[order])
 
 
-class Sampler(dict):
-    """Shingles and weighted samples of texts; as a mapping, the number of each word seen so far."""
+class Sampler:
+    """Shingles and weighted samples of texts, given as :func:`words_of`."""
 
-    def __init__(self, weights: dict[str, float]):
-        self.weights, self.rare = weights, 1 + float(np.log(RAREST))
+    def __init__(self, weights: tuple[np.ndarray, np.ndarray]):
+        # a last word that none can follow, so that a search always ends on an entry
+        self.common = np.append(weights[0], np.uint64(2**64 - 1))
+        self.weights, self.rare = np.append(weights[1], 1 + np.log(RAREST)), 1 + np.log(RAREST)
         random = np.random.default_rng(7)
         shape = (POOL, BANDS * ROWS)
         self.rate = random.gamma(2.0, 1.0, shape).astype("float32")
         self.per_rate = 1 / self.rate
         self.shift = random.random(shape, "float32")
         self.level = np.log(random.gamma(2.0, 1.0, shape)).astype("float32") - self.rate * (1 - self.shift)
-        self.hash_of, self.weight_of = np.empty(REMEMBERED, "uint64"), np.empty(REMEMBERED)
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        if number == len(self.hash_of):
-            self.hash_of, self.weight_of = np.resize(self.hash_of, 2 * number), np.resize(self.weight_of, 2 * number)
-        self.hash_of[number] = xxhash.xxh64_intdigest(word)
-        self.weight_of[number] = self.weights.get(word, self.rare)
-        return number
-
-    def shingles(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def shingles(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingles of ``words`` by hash, and their weights. Fewer than five words are one shingle."""
         n = len(words)
         if not n:
             return np.empty(0, "uint64"), np.empty(0)
-        if len(self) > REMEMBERED:
-            self.clear()
-        numbers = np.fromiter(map(self.__getitem__, words), "int64", n)
-        hashes, weights = self.hash_of[numbers], self.weight_of[numbers]
+        at = np.searchsorted(self.common, words)
+        weights = np.where(self.common[at] == words, self.weights[at], self.rare)
         width = min(SHINGLE, n)
         found, mean = np.zeros(n - width + 1, "uint64"), np.zeros(n - width + 1)
         for i in range(width):
-            found = found * MIX + hashes[i : n - width + 1 + i]
+            found = found * MIX + words[i : n - width + 1 + i]
             found ^= found >> np.uint64(29)
             mean += weights[i : n - width + 1 + i]
         found, first, count = np.unique(found, return_index=True, return_counts=True)
         return found, mean[first] / width * count
 
-    def bands(self, words: list[str]) -> np.ndarray:
+    def bands(self, words: np.ndarray) -> np.ndarray:
         """One hash per band of the samples drawn from ``words``; none without words."""
         shingles, weights = self.shingles(words)
         if not len(shingles):
@@ -118,7 +141,10 @@ class Sampler(dict):
             value = self.rate.take(row, axis=0)
             value *= step
             np.subtract(self.level.take(row, axis=0), value, out=value)
-            lowest = value.argmin(axis=0)
+            # the first row with the lowest value of each column; argmin along columns is several times slower
+            rows, places = np.nonzero(value == value.min(axis=0))
+            lowest = np.empty(BANDS * ROWS, "int64")
+            lowest[places[::-1]] = rows[::-1]
             better = value[lowest, columns] < best
             best = np.where(better, value[lowest, columns], best)
             mark = part[lowest] + step[lowest, columns].astype("int64").astype("uint64") * MIX
@@ -145,8 +171,8 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
         for batch in batches:
             digests, bands = [], []
             for text in batch.column("text"):
-                words = WORD.findall((text.as_py() or "").lower())
-                digests.append(hashlib.md5(" ".join(words).encode("utf-8", "replace")).digest())
+                words = words_of(text.as_py())
+                digests.append(hashlib.md5(words.tobytes()).digest())
                 bands.append(sampler.bands(words))
             yield pa.record_batch(
                 {
@@ -164,18 +190,34 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     """``pairs`` (``node, pivot``) with the exact ``similarity`` of their texts."""
 
     @F.arrow_udf("double")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         sampler = Sampler(weights.value)
-        shingles = lru_cache(maxsize=64)(lambda text: sampler.shingles(WORD.findall(text.lower())))
-        for left, right in batches:
-            yield pa.array(
-                [similarity(shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(left, right, strict=True)],
-                pa.float64(),
-            )
+        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        held = 0
+
+        def shingles(node: pa.Scalar, text: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+            nonlocal held
+            found = known.get(node.as_py())
+            if found is None:
+                if held > REMEMBERED:
+                    known.clear()
+                    held = 0
+                found = known[node.as_py()] = sampler.shingles(words_of(text.as_py()))
+                held += len(found[0])
+            return found
+
+        for nodes, owns, pivots, others in batches:
+            pairs = zip(nodes, owns, pivots, others, strict=True)
+            yield pa.array([similarity(shingles(a, own), shingles(b, other)) for a, own, b, other in pairs], pa.float64())
 
     own = texts.select(F.col("id").alias("node"), F.col("text").alias("own"))
     other = texts.select(F.col("id").alias("pivot"), F.col("text").alias("other"))
-    return pairs.join(own, "node").join(other, "pivot").select("node", "pivot", compare("own", "other").alias("similarity"))
+    # joined by node last: the pairs of a node come together, and the few pivots stay known
+    return (
+        pairs.join(other, "pivot")
+        .join(own, "node")
+        .select("node", "pivot", compare("node", "own", "pivot", "other").alias("similarity"))
+    )
 
 
 def near_links(
@@ -184,7 +226,7 @@ def near_links(
     """``node, pivot`` links that join the similar nodes of each bucket of ``members`` (``bucket, node``).
 
     ``compare`` adds the ``similarity`` of its pairs (``node, pivot``); one
-    minus it must be a distance. The number of pivots per bucket doubles with
+    minus it must be a distance. The number of pivots per bucket grows fourfold with
     each pass.
     """
     spark, links, pivots = members.sparkSession, None, 1
@@ -217,7 +259,7 @@ def near_links(
         members = stage(spark, open_nodes.join(shared, "bucket"), "near-members")
         if members.isEmpty():
             return links
-        pivots *= 2
+        pivots *= 4
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from dukaflow.llm import components, near_dedup
@@ -51,7 +53,7 @@ def roots(nodes, links):
 def test_classes_equal_all_pairs(spark, texts):
     docs = spark.createDataFrame([(n, t, 0) for n, t in texts.items()], "doc_id long, text string, bucket int")
     sampler = near_dedup.Sampler(near_dedup.word_weights(docs))
-    shingles = {n: sampler.shingles(near_dedup.WORD.findall(t.lower())) for n, t in texts.items()}
+    shingles = {n: sampler.shingles(near_dedup.words_of(t)) for n, t in texts.items()}
     similar = {(a, b): near_dedup.similarity(shingles[a], shingles[b]) for a, b in combinations(texts, 2)}
     want = roots(texts, [pair for pair, s in similar.items() if s >= near_dedup.SIMILARITY])
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
@@ -60,14 +62,27 @@ def test_classes_equal_all_pairs(spark, texts):
     assert kept == sorted(set(want.values()))
 
 
+def test_words_are_runs_of_letters_and_digits():
+    text = "Über-lange Wörter_1, l'été; ab ba 東京 x² \u0130 AB " + "y" * 3_000 + " \U0001f600 ab"
+    words = re.findall(r"\w+", text.lower())
+    hashed = near_dedup.words_of(text).tolist()
+    assert len(hashed) == len(words) and len(set(hashed)) == len(set(words))
+    assert len(set(zip(words, hashed, strict=True))) == len(set(words))
+    assert not len(near_dedup.words_of(None)) and not len(near_dedup.words_of(" ,; "))
+
+
+def hashed(words):
+    return near_dedup.words_of(" ".join(words))
+
+
 def test_drawn_shares_follow_the_similarity():
-    sampler = near_dedup.Sampler({})
+    sampler = near_dedup.Sampler((np.empty(0, "uint64"), np.empty(0)))
     base, draws, bands = rng.choices(VOCABULARY, k=300), 0, near_dedup.BANDS
     likeness, trials = 0.0, 60
     for _ in range(trials):
         other = edited(base, 8)
-        likeness += near_dedup.similarity(sampler.shingles(base), sampler.shingles(other)) ** near_dedup.ROWS / trials
-        draws += (sampler.bands(base) == sampler.bands(other)).sum()
+        likeness += near_dedup.similarity(sampler.shingles(hashed(base)), sampler.shingles(hashed(other))) ** near_dedup.ROWS / trials
+        draws += (sampler.bands(hashed(base)) == sampler.bands(hashed(other))).sum()
     assert abs(draws / (trials * bands) - likeness) < 0.08
 
 
