@@ -66,7 +66,7 @@ def words_of(text: str | None) -> np.ndarray:
     lengths = edges[1::2] - edges[::2]
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    hashed = np.add.reduceat(marks[inside] * PLACES[place % len(PLACES)], first)
+    hashed = np.add.reduceat(marks[inside] * PLACES[place & len(PLACES) - 1], first)
     return (hashed ^ hashed >> np.uint64(32)) * MIX
 
 
@@ -141,10 +141,7 @@ class Sampler:
             value = self.rate.take(row, axis=0)
             value *= step
             np.subtract(self.level.take(row, axis=0), value, out=value)
-            # the first row with the lowest value of each column; argmin along columns is several times slower
-            rows, places = np.nonzero(value == value.min(axis=0))
-            lowest = np.empty(BANDS * ROWS, "int64")
-            lowest[places[::-1]] = rows[::-1]
+            lowest = value.argmin(axis=0)
             better = value[lowest, columns] < best
             best = np.where(better, value[lowest, columns], best)
             mark = part[lowest] + step[lowest, columns].astype("int64").astype("uint64") * MIX
