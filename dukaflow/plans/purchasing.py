@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dukaflow.functions.calendar import check_range, midnight, to_day, ts_in_days
 from dukaflow.functions.measures import base_qty, dbl, purchase_status, receipt_status, rounded
 from dukaflow.operators import lookups
+from dukaflow.operators.enrich import with_partner
 from dukaflow.operators.stock import LOCATION_STOCK, counted_moves
 from dukaflow.sources.tables import Tables, as_tables
 
@@ -260,3 +261,47 @@ def base_unit_purchase_lines(spark: SparkSession, source) -> DataFrame:
         "product_qty",
         dbl(base_qty()).alias("base_qty"),
     )
+
+
+# ---------------------------------------------------------------- supplier lead times
+
+
+def supplier_lead_times(spark: SparkSession, source) -> DataFrame:
+    """Days from purchase line to complete receipt per supplier and product, to plan reorder dates.
+
+    A line received in parts counts once, on the last day that one of its
+    moves was done. ``p90_days`` is the shortest time within which nine of ten
+    received lines were complete.
+    """
+    t = as_tables(spark, source)
+    receipts = (
+        t["stock_move"]
+        .filter("state = 'done' AND purchase_line_id IS NOT NULL")
+        .groupBy(F.col("purchase_line_id").alias("id"))
+        .agg(F.to_date(F.max("write_date")).alias("last_day"))
+        .withColumn("received", F.lit(1))
+    )
+    times = (
+        t["purchase_line"]
+        .filter(~F.col("state").isin(*OPEN_PURCHASE_STATES))
+        .join(receipts, "id", "left")
+        .withColumn("days", F.datediff("last_day", F.to_date("create_date")))
+        .groupBy("supplier_id", "product_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count("received").alias("received_lines"),
+            F.avg("days").alias("avg_days"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days)").cast("int").alias("p90_days"),
+        )
+    )
+    named = with_partner(times, t, "supplier_id", "supplier", ["name"])
+    return named.join(lookups.products(t), "product_id", "left").select(
+        "supplier_id",
+        F.col("supplier_name").alias("supplier"),
+        "product_id",
+        "product_code",
+        "lines",
+        "received_lines",
+        "avg_days",
+        "p90_days",
+    )

@@ -428,3 +428,38 @@ def order_confirmation(spark: SparkSession, source, d=DEFAULT_DAY) -> DataFrame:
         F.lit("sale").alias("state_after"),
         run_day.alias("run_day"),
     )
+
+
+# ---------------------------------------------------------------- agent activity
+
+
+def agent_activity(spark: SparkSession, source) -> DataFrame:
+    """Orders, lines and value per agent and week (from Monday), with the first and last order day."""
+    t = as_tables(spark, source)
+    lines = t["sale_order_line"].groupBy(F.col("order_id").alias("id")).agg(
+        F.count("*").alias("order_lines"), F.sum(F.col("product_uom_qty") * F.col("price_unit")).alias("order_value")
+    )
+    day = F.to_date("date_order")
+    weeks = (
+        t["sale_order"]
+        .filter(~F.col("state").isin("draft", "cancel", "rejected"))
+        .join(lines, "id", "left")
+        .groupBy(F.col("partner_id").alias("agent_id"), F.to_date(F.date_trunc("week", day)).alias("week_start"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.coalesce(F.sum("order_lines"), F.lit(0)).alias("lines"),
+            F.coalesce(dbl(F.sum("order_value")), F.lit(0.0)).alias("value"),
+            F.min(day).alias("first_order_day"),
+            F.max(day).alias("last_order_day"),
+        )
+    )
+    return with_partner(weeks, t, "agent_id", "agent", ["name"]).select(
+        "agent_id",
+        F.col("agent_name").alias("agent"),
+        "week_start",
+        "orders",
+        "lines",
+        "value",
+        "first_order_day",
+        "last_order_day",
+    )
