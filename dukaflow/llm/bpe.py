@@ -161,8 +161,8 @@ def with_decoded_text(docs: DataFrame, tokenizer_path: str, ids: str = "token_id
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _tokenizer(spec.value)
         for batch in batches:
-            tokens, ends = batch.values.to_numpy().tolist(), batch.offsets.to_numpy().tolist()
-            yield pa.array([bpe.decode(tokens[a:b]) for a, b in pairwise(ends)], pa.string())
+            tokens, ends = batch.values.to_numpy(), batch.offsets.to_numpy().tolist()
+            yield pa.array([bpe.decode(tokens[a:b].tolist()) for a, b in pairwise(ends)], pa.string())
 
     return docs.withColumn(to, decode(F.col(ids)))
 
