@@ -37,6 +37,17 @@ def test_equal_to_exact_counts(spark):
     assert sorted((r.doc_id, r.text) for r in got.collect()) == sorted(brute_force(rows, 10))
 
 
+def test_long_passages_on_few_sites(spark):
+    """One site holds most of the documents."""
+    three, two = (" ".join(f"{name}{n}" for n in range(51)) for name in ("three", "two"))
+    short = three.rpartition(" ")[0]
+    rows = [(n, f"{three}\n{short}\nbody {n}", f"s{max(0, n - 27)}") for n in range(30)]
+    rows += [(100 + n, f"{two}\nbody {n}", f"s{n % 2}") for n in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.without_boilerplate(docs).collect()}
+    assert got == {n: text.removeprefix(f"{three}\n") if 0 < n < 100 else text for n, text, _ in rows}
+
+
 def test_repeated_ids_and_clashing_columns(spark):
     rows = [(1, NOTICE, f"s{n}", n, 0, "a") for n in range(12)] + [(None, f"x\n{NOTICE}", "s1", 5, 0, "b")]
     docs = spark.createDataFrame(
