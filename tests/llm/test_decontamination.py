@@ -1,6 +1,7 @@
 """Planted benchmark passages are found, also with words changed; other texts are left alone."""
 
 import random
+from itertools import combinations
 
 from dukaflow.llm import decontamination as dc
 
@@ -34,6 +35,23 @@ def test_planted_passages(spark):
     assert sorted(kept, key=str) == sorted([*range(50), 105, 106, 107, None], key=str)
 
 
+def test_no_passage_at_the_threshold_is_missed(spark):
+    """Every way to change a fifth of 15 words, and many ways for 13 and 20 words, inside other text."""
+    lengths = {0: (13, 2), 1: (15, 3), 2: (20, 4)}
+    items = {n: rng.choices(VOCABULARY, k=k) for n, (k, _) in lengths.items()}
+    rows, want = [], set()
+    for n, (k, changes) in lengths.items():
+        ways = list(combinations(range(k), changes))
+        for places in ways if len(ways) < 1_000 else rng.sample(ways, 1_000):
+            passage = ["other" if i in places else w for i, w in enumerate(items[n])]
+            assert sum(map(str.__eq__, passage, items[n])) >= dc.SIMILARITY * k
+            want.add((len(rows), n))
+            rows.append((len(rows), f"{text(12)} {' '.join(passage)} {text(12)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in dc.overlaps(docs, benchmark).collect()} == want
+
+
 def test_in_blocks(spark, monkeypatch):
     docs = spark.createDataFrame([(n, t) for n, t in enumerate(ITEMS)], "doc_id long, text string")
     whole = dc.overlaps(docs, docs.withColumnRenamed("doc_id", "item_id")).collect()
