@@ -30,7 +30,8 @@ from dukaflow.llm.tables import corpus_table
 from dukaflow.sources.snapshots import stage
 
 SHINGLE, SIMILARITY = 5, 0.8
-BANDS, ROWS = 14, 5
+#: Of the pairs that are just similar enough, one in 570 shares no band and is missed.
+BANDS, ROWS = 16, 5
 #: A word in fewer than one in so many documents weighs as if it were in one in so many. That bounds the table of
 #: word weights by this number times the words of an average document.
 RAREST = 1_000

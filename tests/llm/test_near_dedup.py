@@ -86,6 +86,10 @@ def test_drawn_shares_follow_the_similarity():
     assert abs(draws / (trials * bands) - likeness) < 0.08
 
 
+def test_few_pairs_at_the_threshold_share_no_band():
+    assert (1 - near_dedup.SIMILARITY**near_dedup.ROWS) ** near_dedup.BANDS < 0.002
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "two words"), (4, "Two, words"), (5, "x " * 30_000), (5, "x " * 30_000), (None, "two words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
