@@ -31,8 +31,9 @@ from dukaflow.llm.near_dedup import near_links
 SAMPLES = 128
 #: Characters that share their random bits, and steps after which the bits repeat.
 KINDS, PERIOD = 128, 8_192
-#: Samples per band and likeness of near documents.
-BAND, LIKENESS = 8, 0.8
+#: Samples per band, samples from one band to the next, and likeness of near documents. Two texts on either side of a
+#: power of two in length share about 64 samples; at that likeness, one such pair in a hundred agrees in no band.
+BAND, STEP, LIKENESS = 6, 3, 0.8
 
 
 @lru_cache(maxsize=1)
@@ -112,8 +113,8 @@ def _compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(own, "node").join(other, "pivot").select("node", "pivot", compare("own", "other").alias("similarity"))
 
 
-def near_classes(fingerprints: DataFrame) -> DataFrame:
-    """``doc_id, class_id`` for the rows of ``fingerprints`` (``doc_id, fingerprint``).
+def fingerprint_classes(fingerprints: DataFrame) -> DataFrame:
+    """``fingerprint, class_id`` for each fingerprint of ``fingerprints`` (``doc_id, fingerprint``).
 
     Documents that agree in a band of samples are compared; chains of a
     likeness of 0.8 or more make a class, named by its smallest id. Equal
@@ -122,12 +123,17 @@ def near_classes(fingerprints: DataFrame) -> DataFrame:
     rows = fingerprints.filter("doc_id IS NOT NULL").select("doc_id", "fingerprint")
     nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     scale = F.conv(F.substring("fingerprint", 1, 2), 16, 10).cast("int")
-    samples = [(part, at, F.substring("fingerprint", 3 + part * SAMPLES + at, BAND)) for part in (0, 1) for at in range(0, SAMPLES, BAND)]
+    samples = [(part, at, F.substring("fingerprint", 3 + part * SAMPLES + at, BAND)) for part in (0, 1) for at in range(0, SAMPLES - BAND + 1, STEP)]
     beyond_end = F.lit("0" * BAND)
     bands = [F.when(band != beyond_end, F.xxhash64(scale + part, F.lit(at), band)) for part, at, band in samples]
     banded = nodes.select("node", F.explode(F.array_compact(F.array(*bands))).alias("bucket")).distinct()
     shared = banded.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
     links = near_links(banded.join(shared.select("bucket"), "bucket"), lambda pairs: _compared(pairs, nodes), LIKENESS)
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
-    named = nodes.join(classes, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("class_id"))
-    return rows.join(named, "fingerprint").select("doc_id", "class_id")
+    return nodes.join(classes, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("class_id"))
+
+
+def near_classes(fingerprints: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` for the rows of ``fingerprints`` that have an id, by :func:`fingerprint_classes`."""
+    rows = fingerprints.filter("doc_id IS NOT NULL").select("doc_id", "fingerprint")
+    return rows.join(fingerprint_classes(rows), "fingerprint").select("doc_id", "class_id")
