@@ -26,6 +26,7 @@ from dukaflow.session import new_run_dir
 REVISIT_BYTES = 1_000
 #: The start of a gzip member or of a record outside of one.
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 BLANK = b"\r\n\r\n"
 #: Payload bytes gathered before they are handed back to Spark.
 BATCH_BYTES = 8 << 20
@@ -160,8 +161,28 @@ def _record_at(data: bytes, start: int) -> tuple[dict, int]:
     }, end + len(BLANK)
 
 
+def _records_in(content: bytes) -> list[dict]:
+    """The records in the content of a member, and a row with a ``problem`` for each damaged run between them."""
+    found, at = [], 0
+    while at < len(content):
+        try:
+            record, at = _record_at(content, at)
+            found.append(record)
+        except Damaged as damage:
+            if not found or "problem" not in found[-1]:
+                found.append({"problem": str(damage)})
+            following = VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+    if found and all("problem" in row for row in found):
+        raise Damaged(found[0]["problem"])
+    return found
+
+
 def salvage(data: bytes) -> Iterator[dict]:
-    """The records of an archive, and a row with a ``problem`` for each run of bytes that can't be read."""
+    """The records of an archive, and a row with a ``problem`` for each run of bytes that can't be read.
+
+    A damaged record among sound ones in one member has the bounds of that member.
+    """
     view, at, lost, problem = memoryview(data), 0, None, ""
     while at < len(data):
         found = []
@@ -170,10 +191,7 @@ def salvage(data: bytes) -> Iterator[dict]:
                 raise Damaged("no record starts here")
             if data[at] == 0x1F:
                 content, after = _member_at(view, at)
-                inside = 0
-                while inside < len(content):
-                    record, inside = _record_at(content, inside)
-                    found.append(record)
+                found = _records_in(content)
             else:
                 record, after = _record_at(data, at)
                 found.append(record)

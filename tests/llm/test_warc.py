@@ -57,6 +57,14 @@ def test_salvage():
     assert read(b"") == ([], []) and read(b"nothing") == ([], [(0, 7)])
 
 
+def test_damaged_record_among_others_in_a_member():
+    """The damage is done on purpose."""
+    records = [record(n) for n in range(5)]
+    records[2] = records[2].replace(b"Content-Length: ", b"Content-Length: 9")
+    member = gzip.compress(b"".join(records))
+    assert read(member + gzip.compress(record(5))) == ([0, 1, 3, 4, 5], [(0, len(member))])
+
+
 def test_empty_table(spark, scratch):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/b")
     assert warc.read_archives(spark, f"{scratch}/b").count() == 0
