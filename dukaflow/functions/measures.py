@@ -55,19 +55,21 @@ UNDER_MIN = "Under Min"
 def purchase_status(bought, to_buy, qoh, requested) -> Column:
     """Requested against purchased.
 
-    With something bought, the sign of ``round(bought - to_buy, 2)`` decides;
-    otherwise it is 'purchase not required' when that difference is at most 0
-    and the stock covers the request, else 'not purchased'. Nulls count as 0.
+    With something bought and an amount to buy, the sign of
+    ``round(bought - to_buy, 2)`` decides; otherwise nulls count as 0 and it
+    is 'purchase not required' when that difference is at most 0 and the
+    stock covers the request, else 'not purchased'.
     """
+    asked = col_(to_buy).isNotNull()
     bought = F.coalesce(col_(bought), F.lit(0))
     to_buy = F.coalesce(col_(to_buy), F.lit(0))
     qoh = F.coalesce(col_(qoh), F.lit(0))
     requested = F.coalesce(col_(requested), F.lit(0))
     diff = F.round(bought - to_buy, 2)
     return (
-        F.when((bought > 0) & (diff == 0), F.lit(PURCHASED))
-        .when((bought > 0) & (diff < 0), F.lit(LESS_PURCHASED))
-        .when(bought > 0, F.lit(MORE_PURCHASED))
+        F.when(asked & (bought > 0) & (diff == 0), F.lit(PURCHASED))
+        .when(asked & (bought > 0) & (diff < 0), F.lit(LESS_PURCHASED))
+        .when(asked & (bought > 0), F.lit(MORE_PURCHASED))
         .when((diff <= 0) & (qoh >= requested), F.lit(PURCHASE_NOT_REQUIRED))
         .otherwise(F.lit(NOT_PURCHASED))
     )

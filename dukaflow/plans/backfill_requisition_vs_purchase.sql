@@ -30,9 +30,9 @@ SELECT product_id, default_code AS product_code, pname AS product_name,
        COALESCE(qty_2p, 0)::DOUBLE AS qty_2_purchase,
        COALESCE(ROUND(bought::DECIMAL(38, 12), 2), 0)::DOUBLE AS qty_purchased,
        CASE
-           WHEN bought > 0 AND diff = 0 THEN 'purchased'
-           WHEN bought > 0 AND diff < 0 THEN 'less purchased'
-           WHEN bought > 0 THEN 'more purchased'
+           WHEN qty_2p IS NOT NULL AND bought > 0 AND diff = 0 THEN 'purchased'
+           WHEN qty_2p IS NOT NULL AND bought > 0 AND diff < 0 THEN 'less purchased'
+           WHEN qty_2p IS NOT NULL AND bought > 0 THEN 'more purchased'
            WHEN diff <= 0 AND qoh >= ordered THEN 'purchase not required'
            ELSE 'not purchased'
        END AS state,

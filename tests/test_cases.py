@@ -74,6 +74,13 @@ def test_purchase_status_without_purchase(spark):
     assert _one(spark, measures.purchase_status(nothing, F.lit(10), F.lit(4), F.lit(5))) == "not purchased"
 
 
+def test_purchase_status_without_an_amount_to_buy(spark):
+    """Goods bought though nobody asked for any: the difference is above 0, so it isn't 'more purchased'."""
+    unasked = F.lit(None).cast("decimal(18,4)")
+    assert _one(spark, measures.purchase_status(F.lit(3), unasked, F.lit(9), F.lit(5))) == "not purchased"
+    assert _one(spark, measures.purchase_status(F.lit(0), unasked, F.lit(9), F.lit(5))) == "purchase not required"
+
+
 @pytest.mark.parametrize(
     "received, expected",
     [(10, "received"), (0, "less received"), (11, "more received"), (None, "not received")],
