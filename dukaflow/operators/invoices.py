@@ -11,6 +11,7 @@ from dukaflow.sources.tables import Tables
 BOOKED_STATES = ("open", "paid")
 SUPPLIER_INVOICE = "in_invoice"
 CUSTOMER_INVOICE = "out_invoice"
+CUSTOMER_REFUND = "out_refund"
 
 
 def sellable_products(t: Tables) -> DataFrame:

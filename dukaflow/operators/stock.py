@@ -43,8 +43,10 @@ def leaving(locations: Iterable[int]) -> Column:
     return src.isin(locs) & dst.isNotNull() & ~dst.isin(locs)
 
 
-def counted_moves(moves: DataFrame, locations: Iterable[int], *keep: str) -> DataFrame:
-    """Distinct ``done`` moves crossing the border of ``locations``.
+def counted_moves(
+    moves: DataFrame, locations: Iterable[int], *keep: str, states: tuple[str, ...] = ("done",)
+) -> DataFrame:
+    """Distinct moves in one of ``states`` crossing the border of ``locations``.
 
     Columns: ``id``, ``product_id``, any ``keep`` columns, ``inflow`` and
     ``outflow`` (base quantities, 0 on the side that does not apply) and the
@@ -53,7 +55,7 @@ def counted_moves(moves: DataFrame, locations: Iterable[int], *keep: str) -> Dat
     inn, out = entering(locations), leaving(locations)
     qty = F.coalesce(base_qty("product_qty", "uom_factor"), F.lit(0))
     return (
-        moves.filter((F.col("state") == "done") & (inn | out))
+        moves.filter(F.col("state").isin(*states) & (inn | out))
         .select("id", "product_id", *keep, "product_qty", "uom_factor", "location_id", "location_dest_id")
         .dropDuplicates(["id"])
         .select(

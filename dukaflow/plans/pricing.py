@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukaflow.functions.calendar import midnight, py_previous_working_day, to_day, ts_in_days
-from dukaflow.functions.measures import base_price, dbl, rounded
+from dukaflow.functions.measures import base_price, base_qty, dbl, rounded
 from dukaflow.operators import audit, lookups
-from dukaflow.operators.invoices import CUSTOMER_INVOICE, SUPPLIER_INVOICE, last_invoice_lines, sellable_products
+from dukaflow.operators.asof import with_value_in_force
+from dukaflow.operators.invoices import (
+    BOOKED_STATES,
+    CUSTOMER_INVOICE,
+    CUSTOMER_REFUND,
+    SUPPLIER_INVOICE,
+    last_invoice_lines,
+    sellable_products,
+)
 from dukaflow.operators.latest import first_per_key
 from dukaflow.plans.purchasing import DEFAULT_DAY
 from dukaflow.sources.tables import Tables, as_tables
@@ -114,6 +122,48 @@ def potential_margins(spark: SparkSession, source, d=DEFAULT_DAY) -> DataFrame:
     return rows.select(*out).orderBy(F.asc_nulls_last("code"))
 
 
+def realised_margins(spark: SparkSession, source) -> DataFrame:
+    """Gross margin per product and month, each sale costed at the supplier price in force on its day.
+
+    Refunds count negatively. All sales of a product on one day have the same
+    unit cost, so lines are summed per product and day before they meet the
+    prices: a later supplier invoice never changes an earlier month. Without
+    any supplier price up to its day a sale costs the product's standard
+    price; revenue that can't be costed is shown apart and earns no margin.
+    """
+    t = as_tables(spark, source)
+    lines = t["invoice_line"].filter(F.col("state").isin(*BOOKED_STATES))
+    sign = F.when(F.col("type") == CUSTOMER_REFUND, F.lit(-1)).otherwise(F.lit(1))
+    sold = F.coalesce(base_qty("quantity"), F.lit(0)) * sign
+    revenue = F.col("quantity") * F.col("price_unit") * sign
+    sales = (
+        lines.filter(F.col("type").isin(CUSTOMER_INVOICE, CUSTOMER_REFUND))
+        .groupBy("product_id", F.col("date_invoice").alias("day"))
+        .agg(
+            F.sum(sold).cast("decimal(26,12)").alias("sold"),
+            F.sum(revenue).alias("revenue"),
+            F.sum(F.when(base_qty("quantity").isNull(), revenue).otherwise(F.lit(0))).alias("unmeasured"),
+        )
+    )
+    prices = (
+        lines.filter((F.col("type") == SUPPLIER_INVOICE) & (F.col("uom_factor") > 0))
+        .groupBy("product_id", F.col("date_invoice").alias("day"))
+        .agg(F.max(F.struct("id", base_price().cast("decimal(20,10)").alias("price")))["price"].alias("unit_cost"))
+    )
+    standard = t["product"].select(F.col("id").alias("product_id"), "standard_price")
+    costed = with_value_in_force(sales, prices, "product_id", "day", "unit_cost").join(standard, "product_id", "left")
+    unit_cost = F.coalesce("unit_cost", "standard_price")
+    months = costed.groupBy(F.trunc("day", "month").alias("month"), "product_id").agg(
+        rounded(F.sum("sold"), 2).alias("sold_qty"),
+        rounded(F.sum("revenue"), 2).alias("revenue"),
+        rounded(F.coalesce(F.sum(F.col("sold") * unit_cost), F.lit(0)), 2).alias("cost"),
+        rounded(F.sum(F.when(unit_cost.isNull(), F.col("revenue")).otherwise(F.col("unmeasured"))), 2).alias("uncosted_revenue"),
+    )
+    margin = F.col("revenue") - F.col("uncosted_revenue") - F.col("cost")
+    measures = ("sold_qty", "revenue", "cost", "uncosted_revenue")
+    return months.select("month", "product_id", *[dbl(c).alias(c) for c in measures], dbl(margin).alias("margin"))
+
+
 # ---------------------------------------------------------------- change trails
 
 
