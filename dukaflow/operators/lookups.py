@@ -55,14 +55,8 @@ def partners(t: Tables, prefix: str, *columns: str) -> DataFrame:
     )
 
 
-def editors(t: Tables, logins: DataFrame | None = None) -> DataFrame:
-    """``user_id`` to the name of its partner; one partner per login (lowest id).
-
-    ``logins`` (a frame with ``user_id``) limits the lookup to those logins.
-    """
-    rp = t["res_partner"].filter(F.col("user_id").isNotNull())
-    if logins is not None:
-        rp = rp.join(logins, "user_id", "left_semi")
-    return rp.groupBy("user_id").agg(
+def editors(t: Tables) -> DataFrame:
+    """``user_id`` to the name of its partner; one partner per login (lowest id)."""
+    return t["res_partner"].filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.min(F.struct("id", "name"))["name"].alias("changed_by")
     )

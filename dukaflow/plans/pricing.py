@@ -94,16 +94,10 @@ def potential_margins(spark: SparkSession, source, d=DEFAULT_DAY) -> DataFrame:
     prods = _sellable_with_category(t).join(sold, "product_id", "left_semi")
     per_code = first_per_key(prods, ["code"], ["product_id"])
     last = last_invoice_lines(t, products=per_code.select(F.col("product_id").alias("id")))
-    rows = per_code
-    for prefix, kind in (("purchase", SUPPLIER_INVOICE), ("sale", CUSTOMER_INVOICE)):
-        side = last.filter(F.col("type") == kind).select(
-            "product_id",
-            F.col("price_unit").alias(f"{prefix}_price_total"),
-            rounded(base_price(), 2).alias(f"{prefix}_price_unit"),
-            F.col("date_invoice").alias(f"{prefix}_date"),
-            F.col("uom_name").alias(f"{prefix}_uom"),
-        )
-        rows = rows.join(side, "product_id", "left")
+    sides = {"purchase": SUPPLIER_INVOICE, "sale": CUSTOMER_INVOICE}
+    line = F.struct("price_unit", rounded(base_price(), 2).alias("base_price"), "date_invoice", "uom_name")
+    both = last.groupBy("product_id").agg(*[F.max(F.when(F.col("type") == kind, line)).alias(side) for side, kind in sides.items()])
+    rows = per_code.join(both, "product_id", "left")
     out = [
         "product_id",
         "code",
@@ -112,12 +106,12 @@ def potential_margins(spark: SparkSession, source, d=DEFAULT_DAY) -> DataFrame:
         dbl("list_price").alias("sale_price"),
         dbl("standard_price").alias("cost_price"),
     ]
-    for prefix in ("purchase", "sale"):
+    for side in sides:
         out += [
-            dbl(F.coalesce(f"{prefix}_price_total", F.lit(0))).alias(f"{prefix}_price_total"),
-            dbl(F.coalesce(f"{prefix}_price_unit", F.lit(0))).alias(f"{prefix}_price_unit"),
-            F.col(f"{prefix}_date"),
-            F.coalesce(f"{prefix}_uom", F.lit(MISSING)).alias(f"{prefix}_uom"),
+            dbl(F.coalesce(f"{side}.price_unit", F.lit(0))).alias(f"{side}_price_total"),
+            dbl(F.coalesce(f"{side}.base_price", F.lit(0))).alias(f"{side}_price_unit"),
+            F.col(f"{side}.date_invoice").alias(f"{side}_date"),
+            F.coalesce(f"{side}.uom_name", F.lit(MISSING)).alias(f"{side}_uom"),
         ]
     return rows.select(*out).orderBy(F.asc_nulls_last("code"))
 

@@ -207,12 +207,13 @@ def received_purchase_orders(spark: SparkSession, source, d=DEFAULT_DAY) -> Data
     """Purchase order lines dated ``d`` with each completed receipt move against them."""
     t = as_tables(spark, source)
     day, nxt = _one_day(d)
-    lines = _po_listing(t).filter(ts_in_days(F.col("date_order"), day, nxt))
+    on_day = ts_in_days(F.col("date_order"), day, nxt)
+    lines = _po_listing(t).filter(on_day)
     moves = (
         t["stock_move"]
         .filter(F.col("state") == "done")
         .select(F.col("id").alias("move_id"), F.col("purchase_line_id").alias("id"), F.col("product_qty").alias("qty_received"))
-        .join(lines.select("id"), "id", "left_semi")
+        .join(t["purchase_line"].filter(on_day).select("id"), "id", "left_semi")
         .dropDuplicates(["move_id"])
     )
     rows = lines.join(moves, "id", "inner")

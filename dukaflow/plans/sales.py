@@ -28,6 +28,8 @@ from dukaflow.operators.enrich import enriched_lines, line_value, order_lines, o
 from dukaflow.operators.frequency import keys_by_frequency
 from dukaflow.operators.sections import stacked_sections
 from dukaflow.plans.purchasing import DEFAULT_DAY, _one_day
+from dukaflow.session import new_run_dir
+from dukaflow.sources.order_days import order_days, refresh_order_days
 from dukaflow.sources.schemas import DEC
 from dukaflow.sources.tables import Tables, as_tables
 
@@ -463,3 +465,18 @@ def agent_activity(spark: SparkSession, source) -> DataFrame:
         "first_order_day",
         "last_order_day",
     )
+
+
+# ---------------------------------------------------------------- order lines by day
+
+
+def order_lines_by_day(spark: SparkSession, source, root: str | None = None) -> DataFrame:
+    """Bring the copy of all order lines laid out by order day up to date, and return what it holds.
+
+    Without ``root`` the copy is built anew in a fresh folder under the cluster's shared checkpoint folder.
+    """
+    root = root or new_run_dir(spark, "order-days")
+    refresh_order_days(as_tables(spark, source), root)
+    return order_days(spark, root).select(
+        "date_order", F.col("id").alias("line_id"), "order_id", "product_id", "name", "product_uom_qty", "price_unit"
+    )

@@ -7,10 +7,11 @@ then by the remaining columns, so the choice is deterministic). Keys compare
 null-safe, as in a GROUP BY. Because stored keys are skipped, re-running a
 load, or restarting it after a stop, stores nothing twice.
 
-The batch is staged as Parquet in the cluster's shared checkpoint folder
+The batch is staged once as Parquet in the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``) before it is compared and written: the report is
 computed once, the lineage is cut, and an executor lost during the write
-does not send the job back to the source tables.
+does not send the job back to the source tables. How many rows a load stored
+is told from the row counts that the table's files carry, before and after it.
 """
 
 from __future__ import annotations
@@ -88,23 +89,29 @@ def not_stored(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return candidates.join(right, cond, "left_anti")
 
 
+def rows_per_day(table: DataFrame, name: str) -> DataFrame:
+    """``date_report`` and the number of its rows; of a table partitioned by day only the files' own counts are read."""
+    return table.groupBy(PARTITION).agg(F.count(F.lit(1)).alias(name))
+
+
 @dataclass
 class LoadResult:
-    """Rows offered and stored per ``date_report`` for one snapshot table."""
+    """The rows offered to one snapshot table, and how many it held per ``date_report`` before and after."""
 
     table_name: str
     offered: DataFrame
-    stored: DataFrame
+    before: DataFrame
+    after: DataFrame
 
     def per_day(self) -> DataFrame:
         """``table_name, date_report, inserted, duplicates`` for each day with offered rows."""
-        offered = self.offered.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("_rows"))
-        stored = self.stored.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("inserted"))
-        return offered.join(stored, PARTITION, "left").select(
+        counts = rows_per_day(self.offered, "_rows").join(self.before, PARTITION, "left").join(self.after, PARTITION, "left")
+        inserted = F.coalesce("_after", F.lit(0)) - F.coalesce("_before", F.lit(0))
+        return counts.select(
             F.lit(self.table_name).alias("table_name"),
             PARTITION,
-            F.coalesce("inserted", F.lit(0)).alias("inserted"),
-            (F.col("_rows") - F.coalesce("inserted", F.lit(0))).alias("duplicates"),
+            inserted.alias("inserted"),
+            (F.col("_rows") - inserted).alias("duplicates"),
         )
 
     def totals(self) -> DataFrame:
@@ -137,10 +144,9 @@ def insert_if_absent(
 ) -> LoadResult | None:
     """Append the rows of ``batch`` whose key is not stored at ``path`` yet.
 
-    With ``checkpoint`` (the default) the offered and the stored rows are
-    staged as Parquet in the shared folder and a :class:`LoadResult` with
-    their counts is returned. A
-    streaming micro-batch, which Spark already replays from its own progress
+    With ``checkpoint`` (the default) the offered rows are staged as Parquet
+    in the shared folder and a :class:`LoadResult` with their counts is
+    returned; one load at a time may write a table. A streaming micro-batch, which Spark already replays from its own progress
     log, passes ``checkpoint=False`` and gets no counts.
 
     ``stored_filter`` limits the stored rows compared against, e.g. to the
@@ -154,8 +160,16 @@ def insert_if_absent(
     stored = read_table(spark, path, spec)
     if stored_filter is not None:
         stored = stored.filter(stored_filter)
-    fresh = not_stored(first_per_snapshot_key(offered, spec), stored, spec.keys)
+    counted = None
     if checkpoint:
-        fresh = stage(spark, fresh, f"{spec.name}-stored")
+        # one row per stored day, fixed before the table changes
+        days = "date_report date, _before long"
+        counted = spark.createDataFrame(rows_per_day(stored, "_before").collect(), days)
+    fresh = not_stored(first_per_snapshot_key(offered, spec), stored, spec.keys)
     _writer(fresh, spec).parquet(path)
-    return LoadResult(spec.name, offered, fresh) if checkpoint else None
+    if counted is None:
+        return None
+    now = read_table(spark, path, spec)
+    now = now if stored_filter is None else now.filter(stored_filter)
+    after = spark.createDataFrame(rows_per_day(now, "_after").collect(), "date_report date, _after long")
+    return LoadResult(spec.name, offered, counted, after)
