@@ -2,22 +2,22 @@
 
 A random walk reads a text and, at every step, stays on a character or goes on
 to the next, as shared random bits for that step and character say. Texts that
-differ by a few edits are soon read in step again, so the characters seen at
-the same steps differ in few places: edit distance becomes Hamming distance. A
-fingerprint samples those characters at fixed random steps, a few bits each.
-Bands of the samples find near documents, which are then compared in full.
-
-As texts differ in length, a fingerprint holds two samples: one spread over the
-power of two that covers the text and one over the next. Texts of which
-neither is more than about twice as long share at least one.
+differ by an edit are soon read in step again, so edit distance becomes Hamming
+distance between the characters seen. With many edits, though, two walks drift
+apart for good. So the walk starts anew at cut points, which the text itself
+chooses: places where the characters before them have a certain hash.
+
+The hashes of the cut points also put the stretches between them on a ring. Each
+sample of a fingerprint has a fixed place there, reads the stretch that follows,
+and notes what the walk has come to after a fixed number of steps. An edit
+therefore changes only the samples of its own stretch, however long the text,
+and likeness follows the share of a text that was edited. Bands of the samples
+find near documents, which are then compared in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate
-from operator import getitem, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,69 +27,74 @@ from pyspark.sql import functions as F
 from dukaflow.llm.components import connected_components
 from dukaflow.llm.near_dedup import near_links
 
-#: Sampled steps per scale, each four bits: 0 beyond the end of a text, else a hash of the character.
+#: Samples of a fingerprint, each four bits: 0 beyond the end of a text, else a hash of three characters.
 SAMPLES = 128
-#: Characters that share their random bits, and steps after which the bits repeat.
-KINDS, PERIOD = 128, 8_192
-#: Samples per band, samples from one band to the next, and likeness of near documents. Two texts on either side of a
-#: power of two in length share about 64 samples; at that likeness, one such pair in a hundred agrees in no band.
-BAND, STEP, LIKENESS = 6, 3, 0.8
-
-
-@lru_cache(maxsize=1)
-def _walk() -> list[list]:
-    """Per step a list that leads, by kind of character, to the step at which the next character is read.
-
-    The last entry of each list is its own number.
-    """
-    moves = np.random.default_rng(11).integers(0, 2, (PERIOD, KINDS), "int8")
-    moves[-1] = 1
-    following = np.empty((PERIOD, KINDS), "int64")
-    after = np.zeros(KINDS, "int64")
-    for step in range(PERIOD - 1, -1, -1):
-        after = np.where(moves[step], (step + 1) % PERIOD, after)
-        following[step] = after
-    steps = [[None] * KINDS + [n] for n in range(PERIOD)]
-    for step, targets in zip(steps, following.tolist(), strict=True):
-        step[:KINDS] = map(steps.__getitem__, targets)
-    return steps
-
-
-@lru_cache(maxsize=64)
-def _sampled(scale: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sampled steps of a scale, and a random odd number for each."""
-    random = np.random.default_rng((13, scale))
-    steps = np.sort(random.integers(0, 2 << scale, SAMPLES))
-    return steps, random.integers(0, 1 << 31, SAMPLES, "uint32") * np.uint32(2) + np.uint32(1)
+#: Characters before a cut point that choose it, and the share of places that are cut: one in so many.
+CONTEXT, CUT = 16, 4
+#: Characters that share their random bits, and the longest walk.
+KINDS, STEPS = 128, 32
+#: Samples per band and likeness of near documents: of pairs just as alike, one in 500 agrees in no band.
+BAND, LIKENESS = 6, 0.8
+#: Characters hashed at once.
+PIECE = 1 << 20
+
+MIX = np.uint64(0x9E3779B97F4A7C15)
+_random = np.random.default_rng(13)
+PLACES = _random.integers(0, 1 << 64, SAMPLES, "uint64")
+WALKED = _random.integers(0, STEPS, SAMPLES)
+ODD = _random.integers(0, 1 << 31, SAMPLES, "uint64") * np.uint64(2) + np.uint64(1)
+MOVES = _random.integers(0, 2, (STEPS, KINDS), "int64")
+
+
+def _contexts(codes: np.ndarray) -> np.ndarray:
+    """A hash of every ``CONTEXT`` characters in a row."""
+    found, width = (codes + np.uint64(1)) * MIX, 1
+    while width < CONTEXT:  # twice as many characters each time
+        found = found[:-width] * MIX ^ found[width:]
+        found = (found ^ found >> np.uint64(29)) * MIX
+        width *= 2
+    return found ^ found >> np.uint64(32)
+
+
+def _starts(codes: np.ndarray) -> np.ndarray:
+    """For each sample the cut point that follows its place on the ring."""
+    padded = np.pad(codes, (CONTEXT, 0))
+    starts, nearest = np.zeros(SAMPLES, "int64"), np.full(SAMPLES, 2**64 - 1, "uint64")
+    for at in range(0, len(codes), PIECE):
+        contexts = _contexts(padded[at : at + PIECE + CONTEXT - 1])[: len(codes) - at]
+        chosen = contexts % np.uint64(CUT) == 0
+        chosen[0] |= at == 0  # a text is always cut at its start
+        cuts = np.flatnonzero(chosen)
+        if not len(cuts):
+            continue
+        ring = contexts[cuts] * MIX
+        order = ring.argsort(kind="stable")
+        following = order[np.searchsorted(ring[order], PLACES) % len(order)]
+        distance = ring[following] - PLACES  # around the ring
+        nearer = distance < nearest
+        starts[nearer], nearest[nearer] = at + cuts[following[nearer]], distance[nearer]
+    return starts
 
 
 def fingerprint(text: str) -> str:
-    """The scale of ``text`` in two hexadecimal digits, then its samples, one digit each."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "uint32")
-    kinds = (codes % KINDS).astype("uint8").tobytes()
-    read = np.fromiter(map(itemgetter(KINDS), accumulate(kinds, getitem, initial=_walk()[0])), "int64", len(codes) + 1)
-    steps = np.cumsum(np.diff(read, prepend=0) % PERIOD)  # the step at which each character is first seen
-    scale, digits = max(0, len(codes) - 1).bit_length(), []
-    for n in (scale, scale + 1):
-        sampled, odd = _sampled(n)
-        seen = np.searchsorted(steps, sampled, side="right") - 1
-        inside = seen < len(codes)
-        marks = np.zeros(SAMPLES, "uint32")
-        marks[inside] = 1 + ((codes[seen[inside]] + np.uint32(1)) * odd[inside] >> np.uint32(8)) % np.uint32(15)
-        digits.append("".join(map("0123456789abcdef".__getitem__, marks.tolist())))
-    return f"{scale:02x}{digits[0]}{digits[1]}"
+    """The samples of ``text``, one hexadecimal digit each; all 0 for an empty text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "uint32").astype("uint64")
+    if not len(codes):
+        return "0" * SAMPLES
+    seen, last = _starts(codes), len(codes) - 1
+    for step in range(STEPS):
+        going = (step < WALKED) & (seen <= last)
+        seen[going] += MOVES[step, (codes[seen[going]] % np.uint64(KINDS)).astype("int64")]
+    following = np.pad(codes + np.uint64(1), (0, STEPS + 3))
+    three = (following[seen] * MIX ^ following[seen + 1]) * MIX ^ following[seen + 2]
+    marks = np.where(seen <= last, np.uint64(1) + (three * ODD >> np.uint64(40)) % np.uint64(15), np.uint64(0))
+    return "".join(map("0123456789abcdef".__getitem__, marks.tolist()))
 
 
 def likeness(a: str, b: str) -> float:
-    """The share of equal samples of two fingerprints, 0 to 1, over the scales they share and within the texts."""
-    at, bt = int(a[:2], 16), int(b[:2], 16)
-    equal = inside = 0
-    for n in {at, at + 1} & {bt, bt + 1}:
-        left, right = a[2 + (n - at) * SAMPLES :][:SAMPLES], b[2 + (n - bt) * SAMPLES :][:SAMPLES]
-        both = sum(x == y == "0" for x, y in zip(left, right, strict=True))
-        inside += SAMPLES - both
-        equal += sum(map(str.__eq__, left, right)) - both
-    return equal / inside if inside else float(a == b)
+    """The share of equal samples of two fingerprints, 0 to 1, without those beyond the end of both texts."""
+    both = sum(x == y == "0" for x, y in zip(a, b, strict=True))
+    return (sum(map(str.__eq__, a, b)) - both) / (SAMPLES - both) if both < SAMPLES else 1.0
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", to: str = "fingerprint") -> DataFrame:
@@ -122,10 +127,8 @@ def fingerprint_classes(fingerprints: DataFrame) -> DataFrame:
     """
     rows = fingerprints.filter("doc_id IS NOT NULL").select("doc_id", "fingerprint")
     nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    scale = F.conv(F.substring("fingerprint", 1, 2), 16, 10).cast("int")
-    samples = [(part, at, F.substring("fingerprint", 3 + part * SAMPLES + at, BAND)) for part in (0, 1) for at in range(0, SAMPLES - BAND + 1, STEP)]
-    beyond_end = F.lit("0" * BAND)
-    bands = [F.when(band != beyond_end, F.xxhash64(scale + part, F.lit(at), band)) for part, at, band in samples]
+    samples = [(at, F.substring("fingerprint", 1 + at, BAND)) for at in range(0, SAMPLES - BAND + 1, BAND)]
+    bands = [F.when(band != F.lit("0" * BAND), F.xxhash64(F.lit(at), band)) for at, band in samples]
     banded = nodes.select("node", F.explode(F.array_compact(F.array(*bands))).alias("bucket")).distinct()
     shared = banded.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
     links = near_links(banded.join(shared.select("bucket"), "bucket"), lambda pairs: _compared(pairs, nodes), LIKENESS)

@@ -39,21 +39,26 @@ def test_odd_texts():
     assert len({len(f) for f in (empty, long, ef.fingerprint("🙂"))}) == 1
 
 
-def test_near_texts_around_a_power_of_two(spark):
-    """Pairs of fingerprints, made up for the test, that share one scale, of which half lies within the texts."""
+def test_near_fingerprints_share_a_band(spark):
+    """Pairs of fingerprints, made up for the test, that are just alike enough."""
     rows, pairs = [], 200
     for n in range(pairs):
-        shared = rng.choices("123456789abcdef", k=64)
-        other = list(shared)
-        for at in rng.sample(range(64), 12):
+        own = rng.choices("123456789abcdef", k=ef.SAMPLES)
+        other = list(own)
+        for at in rng.sample(range(ef.SAMPLES), 25):
             other[at] = "1" if other[at] != "1" else "2"
-        own = "".join(rng.choices("123456789abcdef", k=128))
-        rows.append((2 * n, "09" + own + "".join(shared) + "0" * 64))
-        rows.append((2 * n + 1, "0a" + "".join(other) + "0" * 192))
+        rows += [(2 * n, "".join(own)), (2 * n + 1, "".join(other))]
     found = ef.near_classes(spark.createDataFrame(rows, "doc_id long, fingerprint string")).collect()
     assert sum(r.class_id == r.doc_id - 1 for r in found) >= 0.97 * pairs
 
 
+def test_pieces_of_long_texts_fit_together(monkeypatch):
+    texts = [text(300), "x" * 5_000, "ab"]
+    whole = [ef.fingerprint(t) for t in texts]
+    monkeypatch.setattr(ef, "PIECE", 100)
+    assert [ef.fingerprint(t) for t in texts] == whole
+
+
 def test_near_classes(spark):
     base = [text(400) for _ in range(6)]
     texts = {n * 10 + k: edited(t, k * 2) if k else t for n, t in enumerate(base) for k in range(6)}
