@@ -91,10 +91,17 @@ def fingerprint(text: str) -> str:
     return "".join(map("0123456789abcdef".__getitem__, marks.tolist()))
 
 
+def likenesses(left: list[str], right: list[str]) -> np.ndarray:
+    """For each pair of fingerprints the share of equal samples, 0 to 1, without those beyond the end of both texts."""
+    a, b = (np.frombuffer("".join(side).encode(), "uint8").reshape(-1, SAMPLES) for side in (left, right))
+    equal = a == b
+    inside = SAMPLES - (equal & (a == ord("0"))).sum(axis=1)
+    return np.where(inside > 0, (equal.sum(axis=1) - SAMPLES + inside) / np.maximum(inside, 1), 1.0)
+
+
 def likeness(a: str, b: str) -> float:
-    """The share of equal samples of two fingerprints, 0 to 1, without those beyond the end of both texts."""
-    both = sum(x == y == "0" for x, y in zip(a, b, strict=True))
-    return (sum(map(str.__eq__, a, b)) - both) / (SAMPLES - both) if both < SAMPLES else 1.0
+    """:func:`likenesses` of one pair."""
+    return float(likenesses([a], [b])[0])
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", to: str = "fingerprint") -> DataFrame:
@@ -111,7 +118,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", to: str = "fingerprint
 def _compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     @F.arrow_udf("double")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([likeness(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)], pa.float64())
+        return pa.array(likenesses(left.to_pylist(), right.to_pylist()), pa.float64())
 
     own = nodes.select("node", F.col("fingerprint").alias("own"))
     other = nodes.select(F.col("node").alias("pivot"), F.col("fingerprint").alias("other"))
