@@ -16,7 +16,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukaflow.llm.tables import corpus_table
+from dukaflow.llm.tables import corpus_table, free_name
 from dukaflow.sources.snapshots import stage
 
 #: A line on this many sites or more is boilerplate.
@@ -97,12 +97,13 @@ def without_boilerplate(
     parts = F.split(docs["text"], "\n")
     kept = F.filter(parts, lambda line: ~F.coalesce(F.array_contains(surplus["cut_lines"], line_key(line)), F.lit(False)))
     cut = surplus["cut_lines"].isNotNull() & docs["text"].isNotNull()
-    joined = joined.select(*(docs[c] for c in docs.columns if c != "lines_removed"), F.when(cut, kept).alias("kept_lines"))
-    text = F.when(F.col("kept_lines").isNotNull(), F.array_join("kept_lines", "\n")).otherwise(F.col("text"))
-    removed = F.when(F.col("kept_lines").isNotNull(), F.size(F.split("text", "\n")) - F.size("kept_lines"))
+    left = free_name(docs, "kept_lines")
+    joined = joined.select(*(docs[c] for c in docs.columns if c != "lines_removed"), F.when(cut, kept).alias(left))
+    text = F.when(F.col(left).isNotNull(), F.array_join(left, "\n")).otherwise(F.col("text"))
+    removed = F.when(F.col(left).isNotNull(), F.size(F.split("text", "\n")) - F.size(left))
     columns = {
         "text": text.alias("text"),
-        "n_chars": F.when(F.col("kept_lines").isNotNull(), F.length(text)).otherwise(F.col("n_chars")).alias("n_chars")
+        "n_chars": F.when(F.col(left).isNotNull(), F.length(text)).otherwise(F.col("n_chars")).alias("n_chars")
         if "n_chars" in docs.columns
         else None,
     }

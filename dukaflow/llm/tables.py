@@ -8,3 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder that holds one ``<name>.parquet`` per table."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``table`` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

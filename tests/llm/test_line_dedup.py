@@ -49,13 +49,13 @@ def test_long_passages_on_few_sites(spark):
 
 
 def test_repeated_ids_and_clashing_columns(spark):
-    rows = [(1, NOTICE, f"s{n}", n, 0, "a") for n in range(12)] + [(None, f"x\n{NOTICE}", "s1", 5, 0, "b")]
+    rows = [(1, NOTICE, f"s{n}", n, 0, "a", "c") for n in range(12)] + [(None, f"x\n{NOTICE}", "s1", 5, 0, "b", "d")]
     docs = spark.createDataFrame(
-        rows, "doc_id long, text string, source string, n_chars long, lines_removed int, line string"
+        rows, "doc_id long, text string, source string, n_chars long, lines_removed int, line string, kept_lines string"
     )
     got = line_dedup.without_boilerplate(docs).collect()
     assert sorted(r.text for r in got) == [NOTICE] * 12 + ["x"]
-    assert {(r.n_chars, r.lines_removed, r.line) for r in got if r.doc_id is None} == {(1, 1, "b")}
+    assert {(r.n_chars, r.lines_removed, r.line, r.kept_lines) for r in got if r.doc_id is None} == {(1, 1, "b", "d")}
 
 
 def test_empty_table(spark):
