@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukaflow.llm import bpe, decontamination, line_dedup, near_dedup, toxicity
-from dukaflow.llm.tables import corpus_table
+from dukaflow.llm.tables import corpus_table, free_name
 from dukaflow.sources.snapshots import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score under one half, by a model of the labelled ones."""
     model = toxicity.fit(docs, corpus_table(spark, sf_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).filter("toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.with_toxicity(docs, model, score).filter(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
