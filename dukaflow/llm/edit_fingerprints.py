@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dukaflow.llm.buckets import Compare, bucket_links
 from dukaflow.llm.components import connected_components
-from dukaflow.llm.near_dedup import near_links
+from dukaflow.sources.snapshots import stage
 
 #: Samples of a fingerprint, each four bits: 0 beyond the end of a text, else a hash of three characters.
 SAMPLES = 128
@@ -91,17 +92,17 @@ def fingerprint(text: str) -> str:
     return "".join(map("0123456789abcdef".__getitem__, marks.tolist()))
 
 
-def likenesses(left: list[str], right: list[str]) -> np.ndarray:
-    """For each pair of fingerprints the share of equal samples, 0 to 1, without those beyond the end of both texts."""
-    a, b = (np.frombuffer("".join(side).encode(), "uint8").reshape(-1, SAMPLES) for side in (left, right))
-    equal = a == b
-    inside = SAMPLES - (equal & (a == ord("0"))).sum(axis=1)
-    return np.where(inside > 0, (equal.sum(axis=1) - SAMPLES + inside) / np.maximum(inside, 1), 1.0)
+def _shares(block: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The share of samples in each row of ``block`` that equal ``other``, without those beyond the end of both texts."""
+    equal = block == other
+    beyond = (equal & (other == ord("0"))).sum(axis=1)
+    return np.where(beyond < SAMPLES, (equal.sum(axis=1) - beyond) / np.maximum(SAMPLES - beyond, 1), 1.0)
 
 
 def likeness(a: str, b: str) -> float:
-    """:func:`likenesses` of one pair."""
-    return float(likenesses([a], [b])[0])
+    """The share of equal samples of two fingerprints, 0 to 1; samples beyond the end of both texts don't count."""
+    left, right = (np.frombuffer(mark.encode(), "uint8") for mark in (a, b))
+    return float(_shares(left[None], right)[0])
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", to: str = "fingerprint") -> DataFrame:
@@ -115,14 +116,12 @@ def with_fingerprint(docs: DataFrame, text: str = "text", to: str = "fingerprint
     return docs.withColumn(to, taken(F.col(text)))
 
 
-def _compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    @F.arrow_udf("double")
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(likenesses(left.to_pylist(), right.to_pylist()), pa.float64())
+def _comparison() -> Compare:
+    def compare(left: list[str], right: list[str]) -> Iterator[np.ndarray]:
+        block = np.frombuffer("".join(left).encode(), "uint8").reshape(-1, SAMPLES)
+        return (_shares(block, np.frombuffer(other.encode(), "uint8")) for other in right)
 
-    own = nodes.select("node", F.col("fingerprint").alias("own"))
-    other = nodes.select(F.col("node").alias("pivot"), F.col("fingerprint").alias("other"))
-    return pairs.join(own, "node").join(other, "pivot").select("node", "pivot", compare("own", "other").alias("similarity"))
+    return compare
 
 
 def fingerprint_classes(fingerprints: DataFrame) -> DataFrame:
@@ -137,9 +136,9 @@ def fingerprint_classes(fingerprints: DataFrame) -> DataFrame:
     samples = [(at, F.substring("fingerprint", 1 + at, BAND)) for at in range(0, SAMPLES - BAND + 1, BAND)]
     bands = [F.when(band != F.lit("0" * BAND), F.xxhash64(F.lit(at), band)) for at, band in samples]
     banded = nodes.select("node", F.explode(F.array_compact(F.array(*bands))).alias("bucket")).distinct()
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
-    links = near_links(banded.join(shared.select("bucket"), "bucket"), lambda pairs: _compared(pairs, nodes), LIKENESS)
-    classes = connected_components(links.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    items = nodes.select("node", F.col("fingerprint").alias("item"), F.lit(SAMPLES).alias("size"))
+    links = bucket_links(banded, items, _comparison, LIKENESS)
+    classes = connected_components(stage(rows.sparkSession, links, "edit-links"))
     return nodes.join(classes, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("class_id"))
 
 

@@ -6,25 +6,23 @@ weighted sampling draws shingles so that two documents draw the same one as
 often as their weighted Jaccard similarity says; draws are banded, and
 documents that share a band are compared exactly.
 
-Equal texts become one node first. In a bucket of a band, every node is
-compared with one pivot rather than with every other. Jaccard distance obeys
-the triangle inequality, so a node that is close to the pivot while all
-strangers to the pivot are far from it can't be linked to any of them and is
-done; the rest go on with further pivots. So no link between two nodes of a
-bucket is lost, and a bucket of near copies costs one comparison per node.
+Equal texts become one node first. The nodes of a band's bucket are compared in
+blocks, each block's shingles sorted once, so that one search gives a text's
+similarity to all texts of a block.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dukaflow.llm.buckets import Compare, bucket_links
 from dukaflow.llm.components import connected_components
 from dukaflow.llm.tables import corpus_table
 from dukaflow.sources.snapshots import stage
@@ -39,8 +37,6 @@ RAREST = 1_000
 POOL = 1 << 12
 #: Shingles sampled at once.
 CHUNK = 2_048
-#: Shingles that a task keeps between comparisons; beyond it the memory is started anew.
-REMEMBERED = 4_000_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,6 +90,10 @@ def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], 1 + np.log(total / n[order])
 
 
+#: Distinct shingles by hash, and their weights.
+Shingles = tuple[np.ndarray, np.ndarray]
+
+
 class Sampler:
     """Shingles and weighted samples of texts, given as :func:`words_of`."""
 
@@ -108,7 +108,7 @@ class Sampler:
         self.shift = random.random(shape, "float32")
         self.level = np.log(random.gamma(2.0, 1.0, shape)).astype("float32") - self.rate * (1 - self.shift)
 
-    def shingles(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def shingles(self, words: np.ndarray) -> Shingles:
         """The distinct shingles of ``words`` by hash, and their weights. Fewer than five words are one shingle."""
         n = len(words)
         if not n:
@@ -154,11 +154,19 @@ class Sampler:
         return key.view("int64")
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two sets of shingles."""
-    _, left, right = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][left], b[1][right]).sum()
-    return float(shared / (a[1].sum() + b[1].sum() - np.abs(a[1][left] - b[1][right]).sum() - shared)) if shared else 0.0
+def similarities(left: list[Shingles], right: list[Shingles]) -> Iterator[np.ndarray]:
+    """For each text of ``right``, its weighted Jaccard similarity to every text of ``left``."""
+    shingles = np.concatenate([found for found, _ in left])
+    order = shingles.argsort(kind="stable")
+    shingles, weights = shingles[order], np.concatenate([w for _, w in left])[order]
+    owners = np.repeat(np.arange(len(left)), [len(found) for found, _ in left])[order]
+    totals = np.array([w.sum() for _, w in left])
+    for found, own in right:
+        start = np.searchsorted(shingles, found)
+        n = np.searchsorted(shingles, found, "right") - start
+        at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+        shared = np.bincount(owners[at], np.minimum(weights[at], np.repeat(own, n)), len(left))
+        yield shared / (totals + own.sum() - shared)
 
 
 def _signatures(docs: DataFrame, weights) -> DataFrame:
@@ -184,82 +192,6 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
     return docs.select("id", "doc_id", "text").mapInArrow(sign, "id long, doc_id long, digest binary, bands array<long>")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
-    """``pairs`` (``node, pivot``) with the exact ``similarity`` of their texts."""
-
-    @F.arrow_udf("double")
-    def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        sampler = Sampler(weights.value)
-        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        held = 0
-
-        def shingles(node: pa.Scalar, text: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-            nonlocal held
-            found = known.get(node.as_py())
-            if found is None:
-                if held > REMEMBERED:
-                    known.clear()
-                    held = 0
-                found = known[node.as_py()] = sampler.shingles(words_of(text.as_py()))
-                held += len(found[0])
-            return found
-
-        for nodes, owns, pivots, others in batches:
-            pairs = zip(nodes, owns, pivots, others, strict=True)
-            yield pa.array([similarity(shingles(a, own), shingles(b, other)) for a, own, b, other in pairs], pa.float64())
-
-    own = texts.select(F.col("id").alias("node"), F.col("text").alias("own"))
-    other = texts.select(F.col("id").alias("pivot"), F.col("text").alias("other"))
-    # joined by node last: the pairs of a node come together, and the few pivots stay known
-    return (
-        pairs.join(other, "pivot")
-        .join(own, "node")
-        .select("node", "pivot", compare("node", "own", "pivot", "other").alias("similarity"))
-    )
-
-
-def near_links(
-    members: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float = SIMILARITY
-) -> DataFrame:
-    """``node, pivot`` links that join the similar nodes of each bucket of ``members`` (``bucket, node``).
-
-    ``compare`` adds the ``similarity`` of its pairs (``node, pivot``); one
-    minus it must be a distance. The number of pivots per bucket grows fourfold with
-    each pass.
-    """
-    spark, links, pivots = members.sparkSession, None, 1
-    while True:
-        by_node = Window.partitionBy("bucket").orderBy("node")  # Spark keeps the first rows only before it shuffles
-        chosen = (
-            members.withColumn("place", F.row_number().over(by_node))
-            .filter(F.col("place") <= pivots)
-            .select("bucket", F.col("node").alias("pivot"))
-        )
-        met = members.join(chosen, "bucket")
-        pairs = met.filter("node <> pivot").select("node", "pivot").distinct()
-        found = stage(spark, compare(pairs), "near-links")
-        close = found.filter(F.col("similarity") >= threshold).select("node", "pivot")
-        links = close if links is None else links.union(close)
-        against = met.filter("node <> pivot").join(found, ["node", "pivot"])
-        stranger = F.when(F.col("similarity") < threshold, F.col("similarity"))
-        nearest = against.groupBy("bucket", "pivot").agg(F.max(stranger).alias("nearest"))
-        linked = F.col("similarity") >= threshold
-        apart = F.col("nearest").isNull() | (F.col("similarity") > F.col("nearest") + (1 - threshold))
-        open_nodes = (
-            against.join(nearest, ["bucket", "pivot"])
-            .groupBy("bucket", "node")
-            .agg(F.max(linked & apart).alias("done"))
-            .filter("NOT done")
-            .join(chosen.withColumnRenamed("pivot", "node"), ["bucket", "node"], "left_anti")
-            .select("bucket", "node")
-        )
-        shared = open_nodes.groupBy("bucket").count().filter("count > 1").select("bucket")
-        members = stage(spark, open_nodes.join(shared, "bucket"), "near-members")
-        if members.isEmpty():
-            return links
-        pivots *= 4
-
-
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id, copies``: the class of near duplicates of each row of ``docs``.
 
@@ -283,13 +215,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b")
     members = stage(spark, banded.join(shared.select("bucket"), "bucket"), "near-members")
     wanted = members.select(F.col("node").alias("id")).distinct()
-    compared = stage(
-        spark,
-        texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")),
-        "near-texts",
+    items = (
+        texts.join(wanted, "id", "left_semi")
+        .groupBy(F.col("id").alias("node"))
+        .agg(F.min("text").alias("item"))
+        .withColumn("size", F.length("item") / 5)
     )
-    links = near_links(members, lambda pairs: _compared(pairs, compared, weights))
-    classes = connected_components(links.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+
+    def comparison() -> Compare:
+        sampler = Sampler(weights.value)
+
+        def compare(left: list[str], right: list[str]) -> Iterator[np.ndarray]:
+            own = [sampler.shingles(words_of(text)) for text in left]
+            return similarities(own, own if right is left else [sampler.shingles(words_of(text)) for text in right])
+
+        return compare
+
+    classes = connected_components(stage(spark, bucket_links(members, items, comparison, SIMILARITY), "near-links"))
     named = nodes.join(classes, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("class_id"), "copies"
     )

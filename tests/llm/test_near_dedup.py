@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from dukaflow.llm import components, near_dedup
+from dukaflow.llm import buckets, components, near_dedup
 
 rng = random.Random(3)
 #: Made up for the test.
@@ -50,11 +50,17 @@ def roots(nodes, links):
     return {n: root(n) for n in nodes}
 
 
+def similarity(a, b):
+    """Weighted Jaccard similarity, written plainly."""
+    a, b = (dict(zip(*(x.tolist() for x in side), strict=True)) for side in (a, b))
+    return sum(min(a[k], b[k]) for k in a.keys() & b.keys()) / sum(max(a.get(k, 0), b.get(k, 0)) for k in a.keys() | b.keys())
+
+
 def test_classes_equal_all_pairs(spark, texts):
     docs = spark.createDataFrame([(n, t, 0) for n, t in texts.items()], "doc_id long, text string, bucket int")
     sampler = near_dedup.Sampler(near_dedup.word_weights(docs))
     shingles = {n: sampler.shingles(near_dedup.words_of(t)) for n, t in texts.items()}
-    similar = {(a, b): near_dedup.similarity(shingles[a], shingles[b]) for a, b in combinations(texts, 2)}
+    similar = {(a, b): similarity(shingles[a], shingles[b]) for a, b in combinations(texts, 2)}
     want = roots(texts, [pair for pair, s in similar.items() if s >= near_dedup.SIMILARITY])
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
     assert got == want
@@ -62,6 +68,16 @@ def test_classes_equal_all_pairs(spark, texts):
     assert kept == sorted(set(want.values()))
 
 
+def test_classes_across_blocks(spark, texts, monkeypatch):
+    """Small blocks change nothing, whether nodes or long texts fill them."""
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    whole = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
+    for limit, value in ("BLOCK_NODES", 7), ("BLOCK_SIZE", 900):
+        with monkeypatch.context() as patched:
+            patched.setattr(buckets, limit, value)
+            assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == whole
+
+
 def test_words_are_runs_of_letters_and_digits():
     text = "Über-lange Wörter_1, l'été; ab ba 東京 x² \u0130 AB " + "y" * 3_000 + " \U0001f600 ab"
     words = re.findall(r"\w+", text.lower())
@@ -81,7 +97,7 @@ def test_drawn_shares_follow_the_similarity():
     likeness, trials = 0.0, 60
     for _ in range(trials):
         other = edited(base, 8)
-        likeness += near_dedup.similarity(sampler.shingles(hashed(base)), sampler.shingles(hashed(other))) ** near_dedup.ROWS / trials
+        likeness += similarity(sampler.shingles(hashed(base)), sampler.shingles(hashed(other))) ** near_dedup.ROWS / trials
         draws += (sampler.bands(hashed(base)) == sampler.bands(hashed(other))).sum()
     assert abs(draws / (trials * bands) - likeness) < 0.08
 
