@@ -25,6 +25,8 @@ LISTED = (
 )
 #: Share of labelled pages with a rule's tokens and a bad label, and share of bad labels among those with its tokens.
 SUPPORT, CONFIDENCE = 0.001, 0.6
+#: The fewest bad pages that make a rule, and by how many standard errors its share of bad labels must exceed the overall one.
+LEAST_PAGES, CLEARLY = 10, 4
 BAD = "label:bad"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -79,13 +81,20 @@ def _fitting(sets: DataFrame, rules: DataFrame) -> DataFrame:
 def mined_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """``rule_id, tokens, confidence``: token combinations of ``labelled`` (``url, bad``) that go with a bad label.
 
-    A rule whose tokens include all those of another rule is left out.
+    A rule needs ``LEAST_PAGES`` bad pages and clearly more bad labels than
+    pages have overall, so labels that don't depend on the URL give none. One
+    whose tokens include all those of another rule is left out.
     """
+    pages, bad = labelled.agg(F.count("*"), F.count_if("bad")).first()
+    share = bad / max(pages, 1)
     label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
     baskets = labelled.select(F.concat(tokens(), label).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(support, LEAST_PAGES / max(pages, 1))), minConfidence=confidence).fit(baskets)
+    fitting = F.col("support") * pages / F.col("confidence")
     rules = (
         model.associationRules.filter(F.array_contains("consequent", BAD))
+        .filter(F.round(F.col("support") * pages) >= LEAST_PAGES)
+        .filter(F.col("confidence") - share > CLEARLY * F.sqrt(share * (1 - share) / fitting))
         .select(F.array_sort("antecedent").alias("tokens"), "confidence")
         .withColumn("rule_id", F.xxhash64("tokens"))
     )

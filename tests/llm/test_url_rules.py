@@ -1,5 +1,7 @@
 """Verdicts on URLs against rules worked out by hand, and mined rules against planted ones."""
 
+import random
+
 import pytest
 
 from dukaflow.llm import url_rules
@@ -40,6 +42,13 @@ def test_verdicts(spark, rules):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == CASES
 
 
+def test_random_labels_give_no_rule(spark):
+    rng = random.Random(4)
+    for share in (0.1, 0.5):
+        rows = [(f"http://s{rng.randrange(40)}.org/{rng.choice('abcdef')}/{n}?{rng.choice('uvw')}=1", rng.random() < share) for n in range(1_000)]
+        assert url_rules.mined_rules(spark.createDataFrame(rows, "url string, bad boolean")).count() == 0
+
+
 def test_without_labels(spark):
     none = url_rules.mined_rules(spark.createDataFrame([], "url string, bad boolean"))
     pages = spark.createDataFrame([(1, "http://a.net/es/1")], "page_id long, url string")
