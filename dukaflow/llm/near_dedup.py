@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dukaflow.llm.buckets import Compare, bucket_links
 from dukaflow.llm.components import connected_components
-from dukaflow.llm.tables import corpus_table
+from dukaflow.llm.tables import corpus_table, likely_among
 from dukaflow.sources.snapshots import stage
 
 SHINGLE, SIMILARITY = 5, 0.8
@@ -216,7 +216,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = stage(spark, banded.join(shared.select("bucket"), "bucket"), "near-members")
     wanted = members.select(F.col("node").alias("id")).distinct()
     items = (
-        texts.join(wanted, "id", "left_semi")
+        likely_among(texts, wanted, "id")
+        .join(wanted, "id", "left_semi")
         .groupBy(F.col("id").alias("node"))
         .agg(F.min("text").alias("item"))
         .withColumn("size", F.length("item") / 5)
