@@ -7,14 +7,14 @@ letter may stand for nothing, and Viterbi decoding picks the most likely
 letters under a character trigram model counted over the whole corpus. As
 blanks between letters hide those between words, the letters of a spaced-out
 passage are then parted into the likeliest words. The restored text is scored by
-a logistic model over words and word beginnings, fitted on labelled documents.
+a logistic model over words and word beginnings, fitted on all labelled documents.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -25,7 +25,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dukaflow.llm.tables import corpus_table
+from dukaflow.llm.tables import corpus_table, likely_among
 from dukaflow.sources.snapshots import stage
 
 #: Letters that a digit or sign may stand for.
@@ -41,13 +41,18 @@ SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .*_-]){3,}[^\W_](?![^\W_])")
 MIXED = re.compile(r"(?<![\w@$!|+])[^\W\d_]*+[0-9@$!|+][\w@$!|+]*+")
 STRETCHED = re.compile(r"(?<![^\W\d_])[^\W\d_]*?([^\W\d_])\1\1[^\W\d_]*+")
 WORD = re.compile(r"[^\W\d_]+")
+#: Every spaced-out passage holds the first, every stretched word the second; both are found fast.
+GAPPED = re.compile(r"[ .*_-][^\W_][ .*_-][^\W_][ .*_-]")
+THRICE = re.compile(r"(.)\1\1")
 
 #: Character classes of the language model: 0 for what is no letter, a-z, and the rest of the letters shared out.
 CLASSES = 64
 #: Characters of a text that are counted at once.
 PIECE = 1 << 16
-#: Labelled documents that the classifier is fitted on, at most.
-TRAINING_ROWS = 10_000
+#: A word is known if it is one in so many words of the corpus, or more; so their table may be sent to every task.
+KNOWN = 1_000_000
+#: Passages between blanks whose restored words a task remembers.
+REMEMBERED = 1 << 16
 #: The longest word tried when a spaced-out passage is parted.
 LONGEST_WORD = 30
 #: Weight of the absolute coefficients in the fit: words that matter in a few documents only end at zero.
@@ -88,13 +93,27 @@ def character_model(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"gram": found, "n": seen[found]})
 
     texts = docs.select("text").filter(F.col("text").isNotNull())
-    grams = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+    grams = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     seen = np.full(CLASSES**3, 0.1)
-    seen[grams["gram"].to_numpy("int64")] += grams["n"].to_numpy("float64")
+    seen[grams["gram"].to_numpy()] += grams["n"].to_numpy()
     seen = seen.reshape(CLASSES, CLASSES, CLASSES)
     return np.log(seen / seen.sum(axis=2, keepdims=True)).astype("float32")
 
 
+def known_words(docs: DataFrame) -> dict[str, int]:
+    """The words that are not very rare in ``docs``, and how often they occur."""
+    counted = (
+        docs.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
+        .filter(F.length("word").between(1, LONGEST_WORD))
+        .groupBy("word")
+        .agg(F.count("*").alias("n"))
+    )
+    counted = stage(docs.sparkSession, counted, "toxicity-words")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    known = counted.filter(F.col("n") * KNOWN >= total).toArrow()
+    return dict(zip(known["word"].to_pylist(), known["n"].to_pylist(), strict=True))
+
+
 class Restorer:
     """Undoes disguises under a character model and the counts of known words."""
 
@@ -151,16 +170,36 @@ class Restorer:
         disguised = WORD.search(inner) and not inner.isalpha()
         return self.decoded(inner) + passage[len(inner) :] if disguised else passage
 
+    def _closed_up(self, text: str) -> str:
+        """``text`` in lower case without gaps between letters."""
+        text = text.lower()
+        return SPACED.sub(lambda m: self.parted(self.decoded(m.group())), text) if GAPPED.search(text) else text
+
+    def _plain(self, text: str) -> str:
+        return STRETCHED.sub(lambda m: self.decoded(m.group()), MIXED.sub(self._mixed, text))
+
     def restore(self, text: str) -> str:
         """``text`` in lower case with its disguised passages restored."""
-        text = SPACED.sub(lambda m: self.parted(self.decoded(m.group())), text.lower())
-        return STRETCHED.sub(lambda m: self.decoded(m.group()), MIXED.sub(self._mixed, text))
+        return self._plain(self._closed_up(text))
+
+    def reader(self, weighed: Container[str] | None = None) -> Callable[[str], set[str]]:
+        """A function that gives the words of a restored text, or those of their :func:`features` that are ``weighed``.
+
+        Only gaps reach across blanks, so each different passage between blanks is restored once.
+        """
+
+        @lru_cache(maxsize=REMEMBERED)
+        def read(passage: str) -> tuple[str, ...]:
+            plain = passage.isalpha() and not THRICE.search(passage)
+            words = [passage] if plain else WORD.findall(self._plain(passage))
+            return tuple(words if weighed is None else (f for f in features(words) if f in weighed))
 
+        return lambda text: set().union(*map(read, set(self._closed_up(text).split())))
 
-def features(restored: str) -> set[str]:
-    """The words of a restored text (closed by ``.``) and their first four and five letters."""
-    words = set(WORD.findall(restored))
-    return {f"{w}." for w in words} | {w[:4] for w in words} | {w[:5] for w in words}
+
+def features(words: Iterable[str]) -> set[str]:
+    """``words`` (closed by ``.``) and their first four and five letters."""
+    return {f for w in words for f in (f"{w}.", w[:4], w[:5])}
 
 
 @dataclass
@@ -173,70 +212,59 @@ class ToxicityModel:
     bias: float = -20.0
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, regularisation: float = REGULARISATION
-) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, regularisation: float = REGULARISATION) -> ToxicityModel:
     """A model of ``labels.toxic`` for the texts of ``docs``.
 
-    The character model covers all of ``docs``. The classifier is fitted on
-    at most ``training_rows`` labelled documents, chosen by a hash of their
-    id; a document labelled twice counts as toxic if either label says so, and
-    equal texts count once. Without both kinds of label every score is near 0.
+    Characters and words are counted over all of ``docs``, and the classifier
+    is fitted on every labelled document. A document labelled twice counts as
+    toxic if either label says so, and equal texts count once. Without both
+    kinds of label every score is near 0.
     """
     spark = docs.sparkSession
-    characters = character_model(docs)
-    chosen = (
+    characters, words = character_model(docs), known_words(docs)
+    shared = spark.sparkContext.broadcast((characters, words))
+
+    @F.arrow_udf("string")
+    def restored_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = Restorer(*shared.value).reader()
+        for batch in batches:
+            yield pa.array([" ".join(sorted(read(t.as_py()))) for t in batch], pa.string())
+
+    @F.arrow_udf("array<string>")
+    def features_of(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(features(t.as_py().split())) for t in texts], pa.list_(pa.string()))
+
+    judged = (
         labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training_rows)
     )
-    # the chosen labels are bounded by training_rows, so they may be broadcast
-    texts = (
-        docs.select("doc_id", "text")
-        .filter(F.col("text").isNotNull())
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").cast("double").alias("label"))
-    )
-    texts = stage(spark, texts, "toxicity-texts")
-    counted_words = (
-        texts.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
-        .filter(F.length("word").between(1, LONGEST_WORD))
-        .groupBy("word")
-        .count()
+    # texts are long: labels meet their digests, and only the words of a text are shuffled
+    texts = likely_among(docs.select("doc_id", "text").filter(F.col("text").isNotNull()), judged, "doc_id")
+    digest = F.md5("text").alias("digest")
+    kinds_of_text = (
+        texts.select("doc_id", digest).join(judged, "doc_id").groupBy("digest").agg(F.max("toxic").cast("double").alias("label"))
     )
-    words = {r["word"]: r["count"] for r in counted_words.collect()}
-    shared = spark.sparkContext.broadcast((characters, words))
-
-    @F.arrow_udf("array<string>")
-    def seen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer = Restorer(*shared.value)
-        for batch in batches:
-            yield pa.array([sorted(features(restorer.restore(t.as_py()))) for t in batch], pa.list_(pa.string()))
-
-    rows = stage(spark, texts.select("label", seen("text").alias("features")), "toxicity-training")
+    read = texts.select(digest, restored_words("text").alias("words")).dropDuplicates(["digest"])
+    rows = stage(spark, read.join(kinds_of_text, "digest").select("label", "words"), "toxicity-training")
     kinds = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(kinds) < 2:
         return ToxicityModel(characters, words)
-    toxic, clean = kinds[1.0], kinds[0.0]
-    share = (F.col("toxic") / toxic - F.col("clean") / clean) / F.sqrt(
-        (F.col("toxic") + F.col("clean")) * (1 / toxic + 1 / clean) / (toxic + clean)
-    )
     vocabulary = [
         r["feature"]
-        for r in rows.select("label", F.explode("features").alias("feature"))
+        for r in rows.filter("label = 1")
+        .select(F.explode(features_of("words")).alias("feature"))
         .groupBy("feature")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .filter(F.col("toxic") >= max(2, toxic / 100))
-        .orderBy(share.desc(), "feature")
+        .count()
+        .filter(F.col("count") >= max(2, kinds[1.0] / 100))
+        .orderBy("feature")
         .collect()
     ]
     if not vocabulary:
         return ToxicityModel(characters, words)
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "features", "x")
-    vectors = counted.setBinary(True).transform(rows).select("label", "x").coalesce(4)
+    vectors = counted.setBinary(True).transform(rows.select("label", features_of("words").alias("features")))
+    vectors = stage(spark, vectors.select("label", "x"), "toxicity-vectors")
     fitted = LogisticRegression(featuresCol="x", regParam=regularisation, elasticNetParam=1.0, maxIter=60, standardization=False).fit(vectors)
     weights = {f: float(w) for f, w in zip(vocabulary, fitted.coefficients.toArray(), strict=True) if w}
     return ToxicityModel(characters, words, weights, float(fitted.intercept))
@@ -253,11 +281,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, to: str = "toxicity") -
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer = Restorer(shared.value.characters, shared.value.words)
         weights, bias = shared.value.weights, shared.value.bias
+        read = Restorer(shared.value.characters, shared.value.words).reader(weights)
 
         def likely(text: str) -> float:
-            total = bias + sum(map(weights.__getitem__, sorted(features(restorer.restore(text)) & weights.keys())))
+            total = bias + sum(map(weights.__getitem__, sorted(read(text))))
             return 1 / (1 + math.exp(-max(-40.0, min(40.0, total))))
 
         for batch in batches:

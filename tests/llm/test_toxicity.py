@@ -3,6 +3,7 @@
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from dukaflow.llm import toxicity
 
@@ -68,3 +69,20 @@ def test_without_labels_or_text(spark, corpus):
     none = toxicity.fit(docs.limit(0), labels.limit(0))
     assert toxicity.with_toxicity(docs, none).filter("toxicity > 0.01").count() == 0
     assert toxicity.with_toxicity(docs.limit(0), none).count() == 0
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    ids = spark.range(10_400).orderBy(F.xxhash64("id"), "id").collect()
+    toxic = {r.id for r in ids[10_000:]}
+    words = CLEAN.split()
+    rows = [(n, f"{words[n % 19]} {n} {'moron' if n in toxic else words[n % 7]}", int(n in toxic)) for n in range(10_400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.with_toxicity(docs, toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic")))
+    assert found.filter((F.col("toxicity") >= 0.5) != (F.col("toxic") == 1)).count() == 0
+
+
+def test_words_read_passage_by_passage_are_those_of_the_restored_text(model):
+    restorer = toxicity.Restorer(model.characters, model.words)
+    read = restorer.reader()
+    for text in ("", f"{CLEAN} m o r o n, 1d10t!! looooser_x", "_a1b c$$$ 12ab| a@b.com ÉÉÉté x__y0u"):
+        assert read(text) == set(toxicity.WORD.findall(restorer.restore(text)))
