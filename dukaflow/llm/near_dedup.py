@@ -217,7 +217,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     wanted = members.select(F.col("node").alias("id")).distinct()
     items = (
         likely_among(texts, wanted, "id")
-        .join(wanted, "id", "left_semi")
+        .join(wanted, "id")  # a semi-join would be moved before the filter, and every text would be shuffled
         .groupBy(F.col("id").alias("node"))
         .agg(F.min("text").alias("item"))
         .withColumn("size", F.length("item") / 5)

@@ -123,3 +123,21 @@ def test_components(spark):
     nodes = {n for e in edges for n in e}
     assert {r.node: r.component for r in found.collect()} == roots(nodes, edges)
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_texts_are_filtered_before_the_join(spark, monkeypatch):
+    """Texts that share no band are dropped where they are read: no join with the wanted ids comes before that filter."""
+    seen = []
+
+    def links(members, items, *rest):
+        seen.append(items._jdf.queryExecution().optimizedPlan().toString())
+        return buckets.bucket_links(members, items, *rest)
+
+    monkeypatch.setattr(near_dedup, "bucket_links", links)
+    docs = [(i, f"made up text number {i // 2} for {i // 2} readers of the paper {i // 2}") for i in range(20)]
+    near_dedup.near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string"))
+    (plan,) = seen
+    lines = plan.splitlines()
+    wanted = next(at for at, line in enumerate(lines) if "Join" in line)
+    marked = next(at for at, line in enumerate(lines) if "getbit" in line or "bit_get" in line)
+    assert wanted < marked, plan  # what is further down is done first
