@@ -20,8 +20,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,6 +218,10 @@ def fit(docs: DataFrame, labels: DataFrame, regularisation: float = REGULARISATI
     toxic if either label says so, and equal texts count once. Without both
     kinds of label every score is near 0.
     """
+    # imported here, as every task that restores or scores texts loads this module and would hold them in memory
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import CountVectorizerModel
+
     spark = docs.sparkSession
     characters, words = character_model(docs), known_words(docs)
     shared = spark.sparkContext.broadcast((characters, words))
