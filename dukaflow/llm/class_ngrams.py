@@ -5,17 +5,19 @@ the class before it, times that of the word within its class. An exchange
 algorithm finds the classes: word after word moves to the class where it raises
 the likelihood of the training texts most.
 
-Only frequent words are moved one by one. All others go by their last two
-bytes, and share the class of that ending; within it a word counts by its own
-frequency, and unseen words have the share of half an occurrence. What is
-frequent is a share of all tokens, so there are at most 10,000 frequent words
-and 65,792 endings, however large the corpus. Their tables may therefore be sent to
-every task. The counts of rare words, which grow without bound, are joined.
+Frequent words are exchanged first, together with the endings (last two bytes)
+of all others. Then every other word of the training texts moves from the class
+of its ending to the class that its own neighbours make likeliest. A word counts
+by its own frequency within its ending, where unseen words have the share of half
+an occurrence and stay in the ending's class. What is frequent is a share of all
+tokens, so there are at most 10,000 frequent words and 65,792 endings, however
+large the corpus. Their tables may therefore be sent to every task. The counts and
+classes of rare words, which grow without bound, are joined.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, repeat
@@ -29,13 +31,15 @@ from dukaflow.llm.tables import corpus_table
 from dukaflow.llm.words import words
 from dukaflow.sources.snapshots import stage
 
-#: A word is classed by itself from one in so many tokens on, and its count is sent to every task from one in so many on.
+#: A word is exchanged in turns from one in so many tokens on, and its count is sent to every task from one in so many on.
 FREQUENT, WELL_KNOWN = 10_000, 1_000_000
 CLASSES = 64
 #: Parts of the units that exchange on their own, of which every eighth does so at a time, and rounds over all of them.
 PARTS, TURNS, ROUNDS = 64, 8, 3
 #: Different words that a task counts before it hands them on, and pairs that it sorts at once.
 HELD, SORTED = 500_000, 1 << 22
+#: Texts whose rare words are gathered at once.
+TEXTS = 4_096
 
 #: Letters A-Z in lower case and white space as blanks.
 FOLDED = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -65,7 +69,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Units:
-    """What is classed: 0 is the end of a text, then frequent words, endings of other words, and last any other ending."""
+    """What is exchanged: 0 is the end of a text, then frequent words, endings of other words, and last any other ending.
+
+    Texts are kept as places: 0 is their end, then come the well-known words, and then the units, for all other words.
+    """
 
     known: dict[bytes, int]  # the well-known words, each with its place in the next two lists
     unit: np.ndarray
@@ -80,6 +87,16 @@ class Units:
     def total(self) -> int:
         return len(self.size)
 
+    @property
+    def at_places(self) -> np.ndarray:
+        """The unit of each place."""
+        return np.concatenate([[0], self.unit, np.arange(self.total)]).astype("int32")
+
+    @property
+    def frequent(self) -> int:
+        """The number of frequent words, which have the first places after the end."""
+        return int((self.within[self.unit] == 0).sum())
+
 
 def units_of(vocabulary: DataFrame, texts: int) -> Units:
     """The units of a corpus of ``texts`` training texts with the word counts ``vocabulary``."""
@@ -108,64 +125,67 @@ def units_of(vocabulary: DataFrame, texts: int) -> Units:
 
 
 def _read(docs: DataFrame, units: Units) -> DataFrame:
-    """Each text as units, with what its well-known words add to the scores and the rare words still to be looked up."""
+    """Each text as places, with what its well-known words add to the scores and where the rare words still to be looked up stand."""
     shared = docs.sparkSession.sparkContext.broadcast(units)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         u = shared.value
-        logs = np.log10(u.counts + 0.5)
-        inner = np.where(u.within[u.unit] != 0, logs - u.within[u.unit], 0.0)
-        other, find, ending = u.total - 1, u.known.get, u.endings.get
+        logs, sizes = np.log10(u.counts + 0.5), np.log10(u.size)
+        inner = np.where(u.within[u.unit] != 0, logs - u.within[u.unit], 0.0) + sizes[u.unit]
+        first, other, find, ending = 1 + len(u.unit), u.total - 1, u.known.get, u.endings.get
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                parts, base, score, found, rare = [], 0.0, 0.0, 0, Counter()
+                parts, base, score, found, n, rare = [], 0.0, float(sizes[0]), 0, 0, defaultdict(list)
                 for some in words(text.as_buffer().to_pybytes(), FOLDED):
                     at = np.fromiter(map(find, some, repeat(-1)), "int32", len(some))
                     unknown = at < 0
-                    part = np.append(u.unit, np.int32(-1))[at]
+                    part = at + 1
                     if unknown.any():
                         left = list(compress(some, unknown))
-                        part[unknown] = [ending(w[-ENDING:], other) for w in left]
-                        score -= u.within[part[unknown]].sum()
-                        rare.update(left)
+                        of = np.array([ending(w[-ENDING:], other) for w in left], "int32")
+                        part[unknown] = first + of
+                        score += (sizes[of] - u.within[of]).sum()
+                        for word, place in zip(left, (n + np.flatnonzero(unknown)).tolist(), strict=True):
+                            rare[word].append(place)
                         at = at[~unknown]
-                    base, score, found = base + logs[at].sum(), score + inner[at].sum(), found + len(at)
+                    base, score, found, n = base + logs[at].sum(), score + inner[at].sum(), found + len(at), n + len(some)
                     parts.append(part)
                 sequence = np.concatenate([np.zeros(0, "int32"), *parts]).astype("<i4")
-                rows.append((len(sequence) + 1, sequence.tobytes(), found, float(base), float(score), list(rare), list(rare.values())))
+                stands = [np.array(places, "<i4").tobytes() for places in rare.values()]
+                rows.append((n + 1, sequence.tobytes(), found, float(base), float(score), list(rare), stands))
             columns = zip(*rows, strict=True) if rows else [()] * 7
-            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64()))
-            names = ("n_tokens", "units", "found", "base", "inner", "rare", "times")
+            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.binary()))
+            names = ("n_tokens", "places", "found", "base", "inner", "rare", "stands")
             arrays = {name: pa.array(c, k) for name, c, k in zip(names, columns, kinds, strict=True)}
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "training": batch.column("training"), **arrays})
 
     return docs.select("doc_id", "training", "text").mapInArrow(
         read,
-        "doc_id long, training boolean, n_tokens long, units binary, found long, base double, inner double, "
-        "rare array<binary>, times array<long>",
+        "doc_id long, training boolean, n_tokens long, places binary, found long, base double, inner double, "
+        "rare array<binary>, stands array<binary>",
     )
 
 
-def _sequence(units: pa.Scalar) -> np.ndarray:
-    """The units of a text between two ends."""
-    return np.pad(np.frombuffer(units.as_buffer(), "<i4").astype("int64"), 1)
+def _sequence(places: pa.Scalar) -> np.ndarray:
+    """The places of a text between two ends."""
+    return np.pad(np.frombuffer(places.as_buffer(), "<i4").astype("int64"), 1)
 
 
-def neighbours(texts: DataFrame, total: int) -> DataFrame:
+def neighbours(texts: DataFrame, at_places: np.ndarray) -> DataFrame:
     """``unit, part, after, after_n, before, before_n``: what follows and precedes each unit in ``texts``, and how often."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        held = 0
+        held, total = 0, int(at_places[-1]) + 1
 
         def counted() -> pa.RecordBatch:
             pair, n = np.unique(np.concatenate([np.zeros(0, "int64"), *waiting]), return_counts=True)
             return pa.record_batch({"one": (pair // total).astype("int32"), "next": (pair % total).astype("int32"), "n": n})
 
         for batch in batches:
-            for units in batch.column(0):
-                sequence = _sequence(units)
+            for places in batch.column(0):
+                sequence = at_places[_sequence(places)].astype("int64")
                 waiting.append(sequence[:-1] * total + sequence[1:])
                 held += len(sequence)
                 if held > SORTED:
@@ -173,7 +193,7 @@ def neighbours(texts: DataFrame, total: int) -> DataFrame:
                     waiting, held = [], 0
         yield counted()
 
-    pairs = texts.select("units").mapInArrow(count, "one int, next int, n long").groupBy("one", "next").agg(F.sum("n").alias("n"))
+    pairs = texts.select("places").mapInArrow(count, "one int, next int, n long").groupBy("one", "next").agg(F.sum("n").alias("n"))
     after = F.struct(F.col("one").alias("unit"), F.col("next").alias("after"), F.lit(None).cast("int").alias("before"))
     before = F.struct(F.col("next").alias("unit"), F.lit(None).cast("int").alias("after"), F.col("one").alias("before"))
     sides = pairs.select("n", F.inline(F.array(after, before)))
@@ -280,6 +300,83 @@ def transitions(pairs: np.ndarray, classes: np.ndarray, size: np.ndarray) -> np.
     return np.log10(np.maximum((pairs + different * shares) / (pairs.sum(axis=1, keepdims=True) + different), 1e-300))
 
 
+def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed ones in a row, and how many each entry has."""
+    packed = column.to_pylist()
+    return np.frombuffer(b"".join(packed), "<i4"), np.fromiter(map(len, packed), "int64", len(packed)) // 4
+
+
+def _stand_at(starts: np.ndarray, words: pa.Array, stands: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where rare words stand in texts with these ``starts``, and how often each of them does; ``words`` counts them per text."""
+    at, times = _joined(stands)
+    return at + np.repeat(np.repeat(starts, words), times), times
+
+
+def own_neighbours(texts: DataFrame, at_places: np.ndarray, classes: np.ndarray, frequent: int) -> DataFrame:
+    """``place, word, beside`` per word that is not frequent: a byte for each neighbour in ``texts``, in lists of any length.
+
+    A byte is the class after the word, or that before it plus ``CLASSES``, or twice ``CLASSES`` where the word follows
+    itself. ``word`` is null where its place says it.
+    """
+    nearby = classes[at_places].astype("uint8")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
+            places, n = _joined(batch.column("places"))
+            starts = np.cumsum(n + 1) - n  # an end before each text, and one after the last
+            sequence = np.zeros(len(places) + len(n) + 1, "int32")
+            sequence[np.arange(len(places)) + np.repeat(starts - np.cumsum(n) + n, n)] = places
+            own, rare = sequence.copy(), batch.column("rare").flatten().dictionary_encode()
+            at, times = _stand_at(starts, batch.column("rare").value_lengths().to_numpy(), batch.column("stands").flatten())
+            own[at] = len(at_places) + np.repeat(rare.indices.to_numpy(), times)
+            at, beside = np.flatnonzero(own > frequent), nearby[sequence]
+            first = at[own[at] != own[at - 1]]
+            after = np.where(own[at] == own[at + 1], np.uint8(2 * CLASSES), beside[at + 1])
+            at, bytes_ = np.concatenate([at, first]), np.concatenate([after, beside[first - 1] + np.uint8(CLASSES)])
+            order = np.argsort(own[at])
+            at, bytes_ = at[order], bytes_[order]
+            new = np.flatnonzero(np.diff(own[at], prepend=-1))
+            ends = np.append(new, len(at)).astype("int32")
+            word = own[at[new]] - len(at_places)
+            yield pa.record_batch(
+                {
+                    "place": pa.array(sequence[at[new]], pa.int32()),
+                    "word": rare.dictionary.take(pa.array(word, pa.int32(), mask=word < 0)),
+                    "beside": pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(bytes_)]),
+                }
+            )
+
+    counted = texts.select("places", "rare", "stands").mapInArrow(count, "place int, word binary, beside binary")
+    return counted.groupBy("place", "word").agg(F.collect_list("beside").alias("beside"))
+
+
+def _steps(following: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """log10 of what a step from each class to a word of each other adds to its text, but for the word's own count."""
+    return np.where(size > 0, following - np.log10(np.maximum(size, 1e-300)), -300.0)  # a class without words gives none
+
+
+def classed_words(contexts: DataFrame, units: Units, following: np.ndarray, steps: np.ndarray) -> DataFrame:
+    """``place, word, n, to, share`` per row of :func:`own_neighbours`: its count, its class, and its part of its ending's size.
+
+    A word goes to the class that makes its neighbours and itself likeliest. All words move at the same time under the
+    same probabilities, so their classes do not depend on how they are dealt to tasks.
+    """
+    at_places, size, within = units.at_places, units.size, units.within
+    weighed = np.concatenate([following.T, steps, np.diag(steps)[None, :]])
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [b"".join(own) for own in batch.column("beside").to_pylist()]
+            beside = np.array([np.bincount(np.frombuffer(own, "uint8"), minlength=2 * CLASSES + 1) for own in lists], "float64")
+            beside = beside.reshape(-1, 2 * CLASSES + 1)
+            n, of = beside[:, CLASSES:].sum(axis=1), at_places[batch.column("place").to_numpy()]
+            to = np.round(beside @ weighed, 9).argmax(axis=1)
+            columns = {"n": n.astype("int64"), "to": to, "share": size[of] * (n + 0.5) / 10 ** within[of]}
+            yield pa.record_batch({"place": batch.column("place"), "word": batch.column("word"), **columns})
+
+    return contexts.mapInArrow(move, "place int, word binary, n long, to long, share double")
+
+
 def with_scores(docs: DataFrame) -> DataFrame:
     """``doc_id, training, n_tokens, n_known, train_tokens, base_score, score, perplexity`` for each row of ``docs``.
 
@@ -295,41 +392,79 @@ def with_scores(docs: DataFrame) -> DataFrame:
     vocabulary = stage(spark, word_counts(learned), "ngram-words")
     units = units_of(vocabulary, learned.count())
     read = stage(spark, _read(docs, units).withColumn("row", F.monotonically_increasing_id()), "ngram-texts")
-    contexts = stage(spark, neighbours(read.filter("training"), units.total), "ngram-neighbours")
+    at_places, learned = units.at_places, read.filter("training")
+    contexts = stage(spark, neighbours(learned, at_places), "ngram-neighbours")
     classes, pairs = exchanged(contexts, units.size)
-    following = transitions(pairs, classes, units.size)
-    emitted = np.log10(units.size / np.bincount(classes, units.size, CLASSES)[classes])
+    own = own_neighbours(learned, at_places, classes, units.frequent)
+    following, size = transitions(pairs, classes, units.size), np.bincount(classes, units.size, CLASSES)
+    moved = stage(spark, classed_words(own, units, following, _steps(following, size)), "ngram-classes")
+
+    # what is left of an ending, the share of its unseen words, stays in its class
+    ending = units.within != 0
+    left = np.where(ending, units.size * 0.5 / 10**units.within, units.size)
+    size = np.bincount(classes, left, CLASSES)
+    for to, share in moved.groupBy("to").agg(F.sum("share")).collect():
+        size[to] += share
+    by_place = classes[at_places].astype("uint8")
+    well_known = moved.filter("word IS NULL").select("place", "to").toArrow()
+    by_place[well_known["place"].to_numpy()] = well_known["to"].to_numpy()
+
+    @F.arrow_udf("binary")
+    def classes_of(places: pa.Array, stands: pa.Array, to: pa.Array) -> pa.Array:
+        at, n = _joined(places)
+        found, ends = by_place[at], np.cumsum(n)
+        words = stands.value_lengths().fill_null(0).to_numpy()
+        at, times = _stand_at(ends - n, words, stands.flatten())
+        found[at] = np.repeat(to.flatten().to_numpy(), times)
+        return pa.array([found[end - length : end].tobytes() for end, length in zip(ends, n, strict=True)], pa.binary())
+
+    rare = read.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("stands").alias("stand"))))
+    times, seen = F.length("stand") / 4, F.col("n").isNotNull()
+    looked_up = rare.join(moved.filter("word IS NOT NULL").select("word", "n", "to"), "word", "left").groupBy("row").agg(
+        F.sum(times * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest"),
+        F.sum(F.when(seen, times.cast("long"))).alias("more"),
+        F.collect_list(F.when(seen, F.struct("stand", "to"))).alias("moved"),
+    )
+    classed = read.drop("rare", "stands").join(looked_up, "row", "left").select(
+        "doc_id", "training", "n_tokens", "found", "base", "inner", "rest", "more",
+        classes_of("places", F.col("moved.stand"), F.col("moved.to")).alias("classes"),
+    )
+    classed = stage(spark, classed, "ngram-classed")
+    end_class = int(classes[0])
 
-    @F.arrow_udf("double")
-    def by_class(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def pairs_of(text: pa.Scalar) -> np.ndarray:
+        at = np.pad(np.frombuffer(text.as_buffer(), "uint8").astype("int64"), 1, constant_values=end_class)
+        return at[:-1] * CLASSES + at[1:]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CLASSES**2, "int64")
         for batch in batches:
-            scores = []
-            for text in batch:
-                sequence = _sequence(text)
-                at = classes[sequence]
-                scores.append(following[at[:-1], at[1:]].sum() + emitted[sequence[1:]].sum())
-            yield pa.array(scores, pa.float64())
-
-    rare = read.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("times"))))
-    counts = vocabulary.filter(F.col("n") * WELL_KNOWN < units.tokens)
-    looked_up = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest"),
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("more"),
-    )
-    scored = read.select("row", "doc_id", "training", "n_tokens", "found", "base", (F.col("inner") + by_class("units")).alias("classed"))
+            for text in batch.column(0):
+                seen += np.bincount(pairs_of(text), minlength=CLASSES**2)
+        yield pa.record_batch({"pair": np.arange(CLASSES**2), "n": seen})
+
+    pairs = np.zeros(CLASSES**2)
+    for pair, n in classed.filter("training").select("classes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        pairs[pair] = n
+    following = transitions(pairs.reshape(CLASSES, CLASSES), np.arange(CLASSES), size)
+    steps = _steps(following, size).ravel()
+
+    @F.arrow_udf("double")
+    def by_class(texts: pa.Array) -> pa.Array:
+        return pa.array([steps[pairs_of(text)].sum() for text in texts], pa.float64())
+
     rest, ends = F.coalesce("rest", F.lit(0.0)), int(units.tokens > 0)
     end = float(np.log10(units.size[0] + 0.5)) if ends else float(np.log10(0.5))
     everything = float(np.log10(units.tokens + 0.5 * (units.kinds + 1)))
-    score = F.col("classed") + rest
-    return scored.join(looked_up, "row", "left").select(
+    return classed.withColumn("score", F.col("inner") + rest + by_class("classes")).select(
         "doc_id",
         "training",
         "n_tokens",
         (F.col("found") + F.coalesce("more", F.lit(0)) + ends).alias("n_known"),
         F.lit(units.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + rest + end - F.col("n_tokens") * everything).alias("base_score"),
-        score.alias("score"),
-        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 

@@ -110,3 +110,20 @@ def test_without_training_texts(spark):
     assert scored(spark, []) == []
     rows = scored(spark, [(1, "some words", False), (2, None, None)])
     assert {(r.n_known, r.train_tokens, r.base_score) for r in rows} == {(0, 0, 0.0)} and all(math.isfinite(r.score) for r in rows)
+
+
+@pytest.mark.parametrize("well_known", [1_000_000, 100])
+def test_rare_words_are_classed_by_their_own_neighbours(spark, monkeypatch, well_known):
+    """Made-up rare words of two kinds all end alike, so only their neighbours show which frequent words they go with."""
+    rng = random.Random(7)
+    kinds = [["left"], [f"a{i}zz" for i in range(150)], ["right"], [f"b{i}zz" for i in range(150)]]
+    frequent = [["left"], ["ape", "ant"], ["right"], ["bee", "bat"]]
+    texts = [" ".join(rng.choice(rng.choice((kinds, frequent))[w % 4]) for w in range(40)) for _ in range(700)]
+    monkeypatch.setattr(cn, "FREQUENT", 50)
+    monkeypatch.setattr(cn, "WELL_KNOWN", well_known)
+    rows = scored(spark, [(i, text, i < 600) for i, text in enumerate(texts)])
+    new = [r for r in rows if not r.training]
+    # every other word is certain; the rest is one of two frequent words or one of 150 rare ones
+    choices = sum(math.log10(300 if w.endswith("zz") else 4) for text in texts[600:] for w in text.split()[1::2])
+    end = 1 - 9 * math.log10(0.9)  # a text ends after one in ten words of the second kind
+    assert sum(r.score for r in new) / len(new) == pytest.approx(-choices / len(new) - end, abs=0.5)
