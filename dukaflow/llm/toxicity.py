@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dukaflow.llm.tables import corpus_table, likely_among
@@ -200,6 +200,15 @@ def features(words: Iterable[str]) -> set[str]:
     return {f for w in words for f in (f"{w}.", w[:4], w[:5])}
 
 
+def features_of(words: str) -> Column:
+    """The :func:`features` of a column of words between spaces, some of them repeated.
+
+    An expression of Spark, as in Python the strings of one batch would take hundreds of megabytes.
+    """
+    found = F.filter(F.split(words, " "), lambda w: w != "")
+    return F.flatten(F.transform(found, lambda w: F.array(F.concat(w, F.lit(".")), F.substring(w, 1, 4), F.substring(w, 1, 5))))
+
+
 @dataclass
 class ToxicityModel:
     """A character model, the counts of known words, and the weights of words and word beginnings."""
@@ -232,10 +241,6 @@ def fit(docs: DataFrame, labels: DataFrame, regularisation: float = REGULARISATI
         for batch in batches:
             yield pa.array([" ".join(sorted(read(t.as_py()))) for t in batch], pa.string())
 
-    @F.arrow_udf("array<string>")
-    def features_of(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(features(t.as_py().split())) for t in texts], pa.list_(pa.string()))
-
     judged = (
         labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -255,7 +260,7 @@ def fit(docs: DataFrame, labels: DataFrame, regularisation: float = REGULARISATI
     vocabulary = [
         r["feature"]
         for r in rows.filter("label = 1")
-        .select(F.explode(features_of("words")).alias("feature"))
+        .select(F.explode(F.array_distinct(features_of("words"))).alias("feature"))
         .groupBy("feature")
         .count()
         .filter(F.col("count") >= max(2, kinds[1.0] / 100))

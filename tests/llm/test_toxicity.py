@@ -86,3 +86,10 @@ def test_words_read_passage_by_passage_are_those_of_the_restored_text(model):
     read = restorer.reader()
     for text in ("", f"{CLEAN} m o r o n, 1d10t!! looooser_x", "_a1b c$$$ 12ab| a@b.com ÉÉÉté x__y0u"):
         assert read(text) == set(toxicity.WORD.findall(restorer.restore(text)))
+
+
+def test_features_are_made_without_python(spark):
+    texts = ["", "a été old oldest river", "𐐀bcdef x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "words string").select("words", toxicity.features_of("words").alias("found"))
+    assert "EvalPython" not in rows._jdf.queryExecution().toString()
+    assert {r.words: set(r.found) for r in rows.collect()} == {t: toxicity.features(t.split()) for t in texts}
