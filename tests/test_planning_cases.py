@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -189,6 +190,13 @@ def test_orders_are_on_time_once_all_products_arrived(spark):
     assert rows == [(5, dt.date(2018, 3, 12), 3, 2, 1, pytest.approx(1 / 3), 1), (None, dt.date(2018, 3, 19), 1, 1, 1, 1.0, 0)]
 
 
+def test_the_more_order_lines_the_more_tasks_share_them(spark, monkeypatch):
+    monkeypatch.setattr(fulfilment, "ROWS_PER_TASK", 1)
+    lines = [{"id": n, "order_id": n, "product_id": 7, "product_uom_qty": 1, "price_unit": 1} for n in range(20)]
+    plan = fulfilment.delivery_performance(spark, tables(spark, sale_order_line=lines))._jdf.queryExecution().toString()
+    assert re.search(r"RepartitionByExpression \[order_id#\d+L?\], 21\b", plan)
+
+
 def test_return_rates_repeat_what_was_delivered(spark):
     back = {"return_id": 1, "product_id": 7, "product_returned_quantity": 1, "date": "2018-03-31 23:00:00"}
     t = tables(
