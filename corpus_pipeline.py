@@ -43,7 +43,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids per document, and whether they decode to its text again."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
-    encoded = bpe.with_token_ids(docs.select("doc_id", "text"), path)
+    # staged, as encoding and decoding in one task would each keep a Python worker
+    encoded = stage(spark, bpe.with_token_ids(docs.select("doc_id", "text"), path), "corpus-token-ids")
     return bpe.with_decoded_text(encoded, path).select(
         "doc_id",
         "token_ids",

@@ -17,7 +17,6 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -33,7 +32,7 @@ from dukaflow.llm.tables import corpus_table
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: Encoded pre-tokens that a worker keeps; beyond it, those not met again since the last time are forgotten.
+#: Encoded pre-tokens that a task keeps; beyond it, those not met again since the last time are forgotten.
 REMEMBERED = 300_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -124,12 +123,6 @@ class ByteBpe(dict):
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(tokenizer_json: str) -> ByteBpe:
-    """One tokenizer per worker process, so that later tasks find the pre-tokens of earlier ones."""
-    return ByteBpe(tokenizer_json)
-
-
 def with_token_ids(docs: DataFrame, tokenizer_path: str, text: str = "text", to: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of column ``text`` in the array column ``to``.
 
@@ -141,7 +134,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, text: str = "text", to:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _tokenizer(spec.value)
+        bpe = ByteBpe(spec.value)  # goes with its task, as idle workers would hold it while others need the memory
         for batch in batches:
             packed = [bpe.encode(t.as_py() or "") for t in batch]
             ends = np.cumsum([0, *map(len, packed)], dtype="int64") // 4
@@ -159,7 +152,7 @@ def with_decoded_text(docs: DataFrame, tokenizer_path: str, ids: str = "token_id
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _tokenizer(spec.value)
+        bpe = ByteBpe(spec.value)
         for batch in batches:
             tokens, ends = batch.values.to_numpy(), batch.offsets.to_numpy().tolist()
             yield pa.array([bpe.decode(tokens[a:b].tolist()) for a, b in pairwise(ends)], pa.string())

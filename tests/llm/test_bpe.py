@@ -1,13 +1,16 @@
 """Token ids against the tokenizers library, and the round trip back to text."""
 
+import gc
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dukaflow.llm import bpe
 
 #: Made up for the test.
@@ -64,3 +67,21 @@ def test_cut_characters_decode_to_replacement_marks(both):
 
 def test_empty_table(spark, path):
     assert bpe.token_digests(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
+
+
+def test_workers_hold_no_tokenizer_after_their_task(spark, path):
+    docs = spark.createDataFrame([(n, f"text {n}") for n in range(8)], "doc_id long, text string").repartition(4)
+    assert len(bpe.token_digests(docs, path).collect()) == 8
+
+    def held(batches):
+        for _ in batches:
+            yield pa.record_batch({"n": [sum(isinstance(x, bpe.ByteBpe) for x in gc.get_objects())]})
+
+    assert [r.n for r in spark.range(64, numPartitions=16).mapInArrow(held, "n long").filter("n > 0").collect()] == []
+
+
+def test_a_task_of_the_pipeline_needs_one_python_worker(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    assert encoded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert all(r.round_trip for r in encoded.collect())
