@@ -17,7 +17,7 @@ classes of rare words, which grow without bound, are joined.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, repeat
@@ -124,6 +124,25 @@ def units_of(vocabulary: DataFrame, texts: int) -> Units:
     return Units(known, unit, counts, endings, size, within, tokens, kinds + (texts > 0))
 
 
+def _packed(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """``numbers`` as entries of packed ones that begin at ``starts``."""
+    ends = (np.append(starts, len(numbers)) * numbers.itemsize).astype("int32")
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(numbers)])
+
+
+def _by_word(words: list[bytes], stands: np.ndarray, each: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Per text its different ``words``, and packed where each of them stands; ``each`` has the number of words per text."""
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    kinds = max(len(coded.dictionary), 1)
+    key = np.repeat(np.arange(len(each)), each) * kinds + coded.indices.to_numpy()
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    new = np.flatnonzero(np.diff(key, prepend=-1))
+    ends = pa.array(np.searchsorted(key[new], np.arange(len(each) + 1) * kinds), pa.int32())
+    different = coded.dictionary.take(pa.array(key[new] % kinds))
+    return pa.ListArray.from_arrays(ends, different), pa.ListArray.from_arrays(ends, _packed(stands[order].astype("<i4"), new))
+
+
 def _read(docs: DataFrame, units: Units) -> DataFrame:
     """Each text as places, with what its well-known words add to the scores and where the rare words still to be looked up stand."""
     shared = docs.sparkSession.sparkContext.broadcast(units)
@@ -134,9 +153,9 @@ def _read(docs: DataFrame, units: Units) -> DataFrame:
         inner = np.where(u.within[u.unit] != 0, logs - u.within[u.unit], 0.0) + sizes[u.unit]
         first, other, find, ending = 1 + len(u.unit), u.total - 1, u.known.get, u.endings.get
         for batch in batches:
-            rows = []
+            rows, rare, stands = [], [], []
             for text in batch.column("text"):
-                parts, base, score, found, n, rare = [], 0.0, float(sizes[0]), 0, 0, defaultdict(list)
+                parts, base, score, found, n = [], 0.0, float(sizes[0]), 0, 0
                 for some in words(text.as_buffer().to_pybytes(), FOLDED):
                     at = np.fromiter(map(find, some, repeat(-1)), "int32", len(some))
                     unknown = at < 0
@@ -146,18 +165,18 @@ def _read(docs: DataFrame, units: Units) -> DataFrame:
                         of = np.array([ending(w[-ENDING:], other) for w in left], "int32")
                         part[unknown] = first + of
                         score += (sizes[of] - u.within[of]).sum()
-                        for word, place in zip(left, (n + np.flatnonzero(unknown)).tolist(), strict=True):
-                            rare[word].append(place)
+                        rare += left
+                        stands.append(n + np.flatnonzero(unknown))
                         at = at[~unknown]
                     base, score, found, n = base + logs[at].sum(), score + inner[at].sum(), found + len(at), n + len(some)
                     parts.append(part)
                 sequence = np.concatenate([np.zeros(0, "int32"), *parts]).astype("<i4")
-                stands = [np.array(places, "<i4").tobytes() for places in rare.values()]
-                rows.append((n + 1, sequence.tobytes(), found, float(base), float(score), list(rare), stands))
-            columns = zip(*rows, strict=True) if rows else [()] * 7
-            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.binary()))
-            names = ("n_tokens", "places", "found", "base", "inner", "rare", "stands")
-            arrays = {name: pa.array(c, k) for name, c, k in zip(names, columns, kinds, strict=True)}
+                rows.append((n + 1, sequence.tobytes(), found, float(base), float(score)))
+            columns = list(zip(*rows, strict=True)) if rows else [()] * 5
+            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.float64(), pa.float64())
+            arrays = {name: pa.array(c, k) for name, c, k in zip(("n_tokens", "places", "found", "base", "inner"), columns, kinds, strict=True)}
+            each = np.array(columns[0], "int64") - 1 - np.array(columns[2], "int64")
+            arrays["rare"], arrays["stands"] = _by_word(rare, np.concatenate([np.zeros(0, "int64"), *stands]), each)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "training": batch.column("training"), **arrays})
 
     return docs.select("doc_id", "training", "text").mapInArrow(
@@ -300,10 +319,14 @@ def transitions(pairs: np.ndarray, classes: np.ndarray, size: np.ndarray) -> np.
     return np.log10(np.maximum((pairs + different * shares) / (pairs.sum(axis=1, keepdims=True) + different), 1e-300))
 
 
-def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _joined(column: pa.Array, kind: str = "<i4") -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a column of packed ones in a row, and how many each entry has."""
-    packed = column.to_pylist()
-    return np.frombuffer(b"".join(packed), "<i4"), np.fromiter(map(len, packed), "int64", len(packed)) // 4
+    if not len(column):
+        return np.zeros(0, kind), np.zeros(0, "int64")
+    _, ends, packed = column.cast(pa.binary()).buffers()
+    ends = np.frombuffer(ends, "int32")[column.offset : column.offset + len(column) + 1].astype("int64")
+    numbers = np.frombuffer(packed or b"", "uint8")[ends[0] : ends[-1]].view(kind)
+    return numbers, np.diff(ends) // numbers.itemsize
 
 
 def _stand_at(starts: np.ndarray, words: pa.Array, stands: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -336,13 +359,12 @@ def own_neighbours(texts: DataFrame, at_places: np.ndarray, classes: np.ndarray,
             order = np.argsort(own[at])
             at, bytes_ = at[order], bytes_[order]
             new = np.flatnonzero(np.diff(own[at], prepend=-1))
-            ends = np.append(new, len(at)).astype("int32")
             word = own[at[new]] - len(at_places)
             yield pa.record_batch(
                 {
                     "place": pa.array(sequence[at[new]], pa.int32()),
                     "word": rare.dictionary.take(pa.array(word, pa.int32(), mask=word < 0)),
-                    "beside": pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(bytes_)]),
+                    "beside": _packed(bytes_, new),
                 }
             )
 
@@ -366,9 +388,10 @@ def classed_words(contexts: DataFrame, units: Units, following: np.ndarray, step
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [b"".join(own) for own in batch.column("beside").to_pylist()]
-            beside = np.array([np.bincount(np.frombuffer(own, "uint8"), minlength=2 * CLASSES + 1) for own in lists], "float64")
-            beside = beside.reshape(-1, 2 * CLASSES + 1)
+            lists, width = batch.column("beside"), 2 * CLASSES + 1
+            bytes_, n = _joined(lists.flatten(), "uint8")
+            row = np.repeat(np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy()), n)
+            beside = np.bincount(row * width + bytes_, minlength=len(batch) * width).reshape(-1, width).astype("float64")
             n, of = beside[:, CLASSES:].sum(axis=1), at_places[batch.column("place").to_numpy()]
             to = np.round(beside @ weighed, 9).argmax(axis=1)
             columns = {"n": n.astype("int64"), "to": to, "share": size[of] * (n + 0.5) / 10 ** within[of]}

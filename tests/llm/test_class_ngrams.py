@@ -127,3 +127,13 @@ def test_rare_words_are_classed_by_their_own_neighbours(spark, monkeypatch, well
     choices = sum(math.log10(300 if w.endswith("zz") else 4) for text in texts[600:] for w in text.split()[1::2])
     end = 1 - 9 * math.log10(0.9)  # a text ends after one in ten words of the second kind
     assert sum(r.score for r in new) / len(new) == pytest.approx(-choices / len(new) - end, abs=0.5)
+
+
+def test_words_of_many_texts_are_grouped_at_once():
+    """Texts of three, no, and two words; equal words of one text share an entry, those of different texts do not."""
+    words, stands = cn._by_word([b"b", b"a", b"b", b"b", b"c"], np.array([1, 4, 6, 0, 9]), np.array([3, 0, 2]))
+    found = [dict(zip(w, (np.frombuffer(s, "<i4").tolist() for s in at), strict=True)) for w, at in zip(words.to_pylist(), stands.to_pylist(), strict=True)]
+    assert found == [{b"a": [4], b"b": [1, 6]}, {}, {b"b": [0], b"c": [9]}]
+    for part, want in ((stands, [1, 6, 4, 0, 9]), (stands[2:], [0, 9]), (stands[1:2], [])):
+        at, times = cn._joined(part.flatten())
+        assert at.tolist() == want and times.sum() == len(want)
